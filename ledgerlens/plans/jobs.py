@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
-from ledgerlens.session import table_path
+from ledgerlens.session import materialize, table_path
 from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines
 
 TILL = "invoice_lines"
@@ -44,10 +44,10 @@ def customer_table(spark: SparkSession, tables_dir: str) -> rfm.RfmResult:
 
 
 def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rated customers over the till lines, kept in memory."""
+    """Rated customers over the till lines, checkpointed: the clustering jobs read them many times."""
     c = cleaned(spark, tables_dir)
     r = rfm.rfm_table(c.purchases, c.cancellations)
-    return scoring.rated_customers(r.table, c.purchases).persist()
+    return materialize(scoring.rated_customers(r.table, c.purchases))
 
 
 # --- ingest and cleaning ---------------------------------------------------

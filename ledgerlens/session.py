@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_CHECKPOINT_ROOT: str | None = None
 
@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+        "spark.driver.memory": "8g",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -73,3 +74,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The data is written to the shared ``spark.checkpoint.dir``, so a lost
+    executor never forces a recomputation of the whole upstream plan, and later
+    queries start from a plain scan instead of re-analysing a deep plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
