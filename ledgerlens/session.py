@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_CHECKPOINT_ROOT: str | None = None
+_RUN_FOLDER: str | None = None
+_TABLE_IDS = itertools.count()
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
@@ -77,11 +81,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, store it as a table in the shared checkpoint folder and read it back.
 
-    The data is written to the shared ``spark.checkpoint.dir``, so a lost
-    executor never forces a recomputation of the whole upstream plan, and later
-    queries start from a plain scan instead of re-analysing a deep plan.
+    The table lives under ``spark.checkpoint.dir``, so a lost executor never
+    forces a recomputation of the upstream plan, and later queries start from
+    a plain Parquet scan. (A ``checkpoint()``-ed DataFrame keeps its original
+    logical plan attached, which still grows without bound in iterative loops;
+    a written table does not.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    global _RUN_FOLDER
+    if _RUN_FOLDER is None:
+        _RUN_FOLDER = f"ledgerlens-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{_RUN_FOLDER}/t{next(_TABLE_IDS):06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
