@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
+from ledgerlens.operators import segments as seg_ops
 from ledgerlens.session import materialize, table_path
 from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines
 
@@ -317,3 +318,84 @@ def description_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All sales diagnostics in one sectioned long table."""
     return diagnostics.sales_diagnostics(cleaned(spark, tables_dir).lines)
+
+
+# --- clustering ------------------------------------------------------------------
+
+
+
+SWEEP_COLUMNS = ["ALGORITHM", "PARAMETER", "K", "SSE", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ",
+                 "DAVIES_BOULDIN"]
+
+
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-Means for k = 1..12 on the customer ratings, best of ten seeded starts."""
+    pts = rated(spark, tables_dir)
+    meta, labels, _ = seg_ops.kmeans_sweep(pts)
+    return seg_ops.score_runs(pts, meta, labels).select(*SWEEP_COLUMNS)
+
+
+def mean_shift_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat-kernel mean shift for twelve bandwidths, every customer a seed."""
+    pts = rated(spark, tables_dir)
+    meta, labels = seg_ops.mean_shift_sweep(pts)
+    return seg_ops.score_runs(pts, meta, labels).select(
+        "ALGORITHM", "PARAMETER", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN")
+
+
+def mean_shift_binned_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean shift for twelve bandwidths with one seed per occupied grid cell."""
+    pts = rated(spark, tables_dir)
+    meta, labels = seg_ops.mean_shift_sweep(pts, binned_seeds=True)
+    return seg_ops.score_runs(pts, meta, labels).select(
+        "ALGORITHM", "PARAMETER", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN")
+
+
+def dbscan_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DBSCAN over the eps by min_samples grid, with noise counts."""
+    pts = rated(spark, tables_dir)
+    meta, labels = seg_ops.dbscan_sweep(pts)
+    return seg_ops.score_runs(pts, meta, labels).select(
+        "ALGORITHM", "PARAMETER", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN", "NOISE_POINTS")
+
+
+def ward_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Ward hierarchy cut at 2..12 clusters."""
+    pts = rated(spark, tables_dir)
+    meta, labels = seg_ops.ward_sweep(pts)
+    return seg_ops.score_runs(pts, meta, labels).select(
+        "ALGORITHM", "PARAMETER", "K", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN")
+
+
+def ward_micro_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward cuts at 2..12 after reducing customers to at most 1,000 weighted grid cells."""
+    pts = rated(spark, tables_dir)
+    meta, labels = seg_ops.ward_sweep(pts, micro=True)
+    return seg_ops.score_runs(pts, meta, labels).select(
+        "ALGORITHM", "PARAMETER", "K", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN")
+
+
+def model_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 55 runs of the four sweeps in run order."""
+    return seg_ops.model_iterations(rated(spark, tables_dir)).results.select(*seg_ops.RESULT_COLUMNS)
+
+
+def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every rated customer under the chosen model (K-Means refit unless Ward won)."""
+    pts = rated(spark, tables_dir)
+    sweep = seg_ops.model_iterations(pts)
+    choice = seg_ops.select_model(sweep.results).first().asDict()
+    return seg_ops.assign_clusters(sweep, choice, pts, refit="kmeans")
+
+
+def holdout_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of unseen customers under K-Means fitted on the other 80%."""
+    pts = rated(spark, tables_dir)
+    sweep = seg_ops.model_iterations(pts)
+    choice = seg_ops.select_model(sweep.results).first()
+    return seg_ops.holdout_silhouette(pts, int(choice["N_CLUSTERS"]))
+
+
+def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rated customer with its cluster and Gold / Silver / Bronze tier."""
+    return seg_ops.segment_customers(rated(spark, tables_dir)).segments
