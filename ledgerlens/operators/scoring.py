@@ -91,7 +91,7 @@ def customer_attributes(purchases: DataFrame, rfm: DataFrame, home: str = HOME_C
         F.sum(F.when(F.month("INVOICE_DATE") >= season_start, F.col("TOTAL_PRICE"))).alias("_season"),
         F.sum("TOTAL_PRICE").alias("_gross"))
     share = F.when(F.col("_season").isNull(), F.lit(0.0)).otherwise(
-        half_even(F.try_divide(F.col("_season"), F.col("_gross")), 4))
+        half_even(F.try_divide(F.col("_season").cast("double"), F.col("_gross").cast("double")), 4))
     attrs = agg.select("CUSTOMER_ID", "COUNTRY",
                        F.when(F.coalesce(F.col("COUNTRY") == F.lit(home), F.lit(False)), 1).otherwise(0)
                        .cast("int").alias("IS_UK"),

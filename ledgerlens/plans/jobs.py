@@ -8,12 +8,17 @@ output folder as an extra argument and return the main result as well.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
 from ledgerlens.operators import segments as seg_ops
-from ledgerlens.session import materialize, table_path
+from ledgerlens.plans import pipeline
+from ledgerlens.session import ensure_checkpoint_dir, materialize, table_path
+from ledgerlens.sources import workbooks as wb_source
+from ledgerlens.streaming import feed as feed_stream
 from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines
 
 TILL = "invoice_lines"
@@ -399,3 +404,64 @@ def holdout_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated customer with its cluster and Gold / Silver / Bronze tier."""
     return seg_ops.segment_customers(rated(spark, tables_dir)).segments
+
+
+# --- channels, streaming, pipeline ---------------------------------------------------
+
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+    return os.path.join(ensure_checkpoint_dir(spark), f"ledgerlens-{name}-{uuid.uuid4().hex}")
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines decoded from every readable uploaded workbook."""
+    files = spark.read.parquet(table_path(tables_dir, "workbooks"))
+    lines, _, _ = wb_source.ingest_workbooks(files)
+    return lines.select(*wb_source.LINE_COLUMNS)
+
+
+def stream_ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid feed lines after streaming the whole feed."""
+    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "ingest"))
+    return feed_stream.stored_lines(spark, paths)
+
+
+def stream_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit counters after streaming the whole feed."""
+    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "report"))
+    return feed_stream.running_report(spark, paths)
+
+
+def stream_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The RFM table kept by the stream after the whole feed."""
+    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "rfm"))
+    return feed_stream.current_rfm(spark, paths)
+
+
+def _feed_glob(tables_dir: str) -> str:
+    # A file stream source watches a folder or a glob; match exactly the feed's file.
+    return os.path.join(tables_dir, "line_feed.parque[t]")
+
+
+def merge_transaction_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Till, workbook and feed lines merged into one transaction table, each distinct line once."""
+    till, wb, fl = pipeline.channel_inputs(spark, tables_dir)
+    return pipeline.merge_into(spark, _run_folder(spark, "transactions"), pipeline.merge_sources(till, wb, fl))
+
+
+def rfm_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer RFM table over all three sales channels."""
+    till, wb, fl = pipeline.channel_inputs(spark, tables_dir)
+    return pipeline.rfm_all_channels(pipeline.merge_sources(till, wb, fl))
+
+
+def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON run report of a full run (one row, column REPORT)."""
+    return pipeline.run_pipeline(spark, tables_dir, _run_folder(spark, "report")).report
+
+
+def full_segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end batch run; returns the tiered customers."""
+    return pipeline.run_pipeline(spark, tables_dir, _run_folder(spark, "run")).segments
