@@ -195,7 +195,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = ("RECENCY", "FREQ
     for i, (a, b) in enumerate(pairs):
         sx, sy = F.col(f"sx{i}"), F.col(f"sy{i}")
         r = F.when((sx > 0) & (sy > 0), F.col(f"c{i}") / (sx * sy))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        # greatest/least skip nulls, so clamp only defined values.
+        r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         exprs.append(F.struct(F.lit(a).alias("ROW_NAME"), F.lit(b).alias("COL_NAME"), half_even(r, 2).alias("CORR")))
     return wide.select(F.inline(F.array(*exprs)))
 
