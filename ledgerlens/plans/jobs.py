@@ -454,7 +454,8 @@ def merge_transaction_sources(spark: SparkSession, tables_dir: str) -> DataFrame
 def rfm_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer RFM table over all three sales channels."""
     till, wb, fl = pipeline.channel_inputs(spark, tables_dir)
-    return pipeline.rfm_all_channels(pipeline.merge_sources(till, wb, fl))
+    # The snapshot and the table both read the merged lines: store them once.
+    return pipeline.rfm_all_channels(materialize(pipeline.merge_sources(till, wb, fl)))
 
 
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
