@@ -35,10 +35,10 @@ def canonical_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> cleaning.CleanResult:
-    """Cleaned till lines, kept in memory because every analysis reads them."""
+    """Cleaned till lines, stored once as a table because every analysis reads them, often
+    several times in one plan (the diagnostics union reads them eight times)."""
     result = cleaning.clean_transactions(canonical_lines(spark, tables_dir))
-    result.lines.persist()
-    return result
+    return cleaning.CleanResult(materialize(result.lines), result.report)
 
 
 def customer_table(spark: SparkSession, tables_dir: str) -> rfm.RfmResult:

@@ -89,11 +89,12 @@ def test_feed_parsing_rules(spark):
             (3, "1,A,MUG,two,2024-01-02 10:00:00,1.5,7,UK"),
             (4, "1,A,MUG,2,2024-02-30 10:00:00,1.5,7,UK"),
             (5, "1,A,MUG,2,2024-01-02 10:00:00,,,UK"),
-            (6, "1,A,MUG,2,2024-01-02 10:00:00,1.5,7,UK,EXTRA")]
+            (6, "1,A,MUG,2,2024-01-02 10:00:00,1.5,7,UK,EXTRA"),
+            (7, '1,A,"MUG"X,2,2024-01-02 10:00:00,1.5,7,UK')]
     df = spark.createDataFrame([(o, dt.datetime(2024, 1, 3), "f.csv", p) for o, p in rows],
                                "feed_offset long, received_at timestamp_ntz, source_file string, payload string")
     parsed = line_feed.parse_feed(df).orderBy("feed_offset").collect()
-    assert [r["_KIND"] for r in parsed] == ["header", "valid", "invalid", "invalid", "valid", "invalid"]
+    assert [r["_KIND"] for r in parsed] == ["header", "valid", "invalid", "invalid", "valid", "invalid", "invalid"]
     assert parsed[1]["DESCRIPTION"] == 'MUG, "BIG"' and parsed[4]["UNIT_PRICE"] is None
 
 
