@@ -84,6 +84,8 @@ def test_workbook_round_trip_and_quarantine(spark):
 
 
 def test_feed_parsing_rules(spark):
+    # Feed records made up for the test: a header, quoting, bad quantity, impossible date,
+    # empty price and customer, an extra field and text after a closing quote.
     rows = [(1, "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"),
             (2, '1,A,"MUG, ""BIG""",2,2024-01-02 10:00:00,1.5,7,UK'),
             (3, "1,A,MUG,two,2024-01-02 10:00:00,1.5,7,UK"),
