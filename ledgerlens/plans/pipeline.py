@@ -144,7 +144,9 @@ def channel_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     files = spark.read.parquet(table_path(tables_dir, "workbooks"))
     wb = workbooks.workbook_lines(workbooks.decode_workbooks(files))
     feed = spark.read.schema(line_feed.FEED_SCHEMA).parquet(table_path(tables_dir, "line_feed"))
-    fl = line_feed.feed_lines(line_feed.parse_feed(feed)).dropDuplicates()
+    # Store the parsed feed once: filtering valid records straight over the parsing projection
+    # would push the filter below it and repeat the field extraction for every use.
+    fl = line_feed.feed_lines(materialize(line_feed.parse_feed(feed))).dropDuplicates()
     return till, wb, fl
 
 
