@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
 from ledgerlens.operators import segments as seg_ops
