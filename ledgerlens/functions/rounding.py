@@ -1,7 +1,7 @@
 """Rounding helpers.
 
-Reports round half to even (0.125 -> 0.12), the rule of the analyses these
-jobs reproduce. Spark's ``round`` rounds half up, so every rounded output goes
+Reports round half to even (0.125 -> 0.12), the rule of the sales reports.
+Spark's ``round`` rounds half up, so every rounded output goes
 through ``half_even``. Money is summed as decimals and rounded before it is
 turned into a double, so the result does not depend on partitioning.
 """

@@ -1,6 +1,6 @@
 """Profiles of purchases and customers: summaries, top values, distributions.
 
-Charts of the original analysis become the tables behind them: histogram
+Distribution charts are delivered as the tables behind them: histogram
 counts, density curves and box statistics. Exact quantiles come from the
 distributed rank helpers, so no task gathers a whole column; the approximate
 variants use Spark's bounded-memory sketches for inputs too large for exact
