@@ -19,9 +19,9 @@ Documents that agree in one band of components are candidates:
 2. In every group of texts that share a band, one central text is compared with
    all others, on their real shingles. That links most groups in full without
    making all pairs.
-3. Texts of one group that are still in different classes are then compared
-   directly, except those within the group's largest class. No link between
-   candidates is lost.
+3. Groups that still hold several classes are searched for links between these, in
+   blocks of bounded size, by an inverted index of their shingles. Only links that
+   join two classes leave a task, and none between candidates is missed.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ BANDS = 32
 BAND_WIDTH = 6
 """With 32 bands of 6, a pair at a similarity of 0.8 is missed once in 16,000 times, one at 0.9 never in practice."""
 
+BLOCK = 512
+"""Texts of one group are searched for links in pairs of blocks of about this size."""
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -188,9 +191,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     pairs = materialize(pairs)
     links = materialize(_links(pairs, docs, similarity))
     labels = connected_components(links)
-    rest = materialize(_open_pairs(groups.where("n > 2"), labels).join(pairs, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        labels = connected_components(links.union(_links(rest, docs, similarity)))
+    late = materialize(_late_links(groups.where("n > 2"), labels, docs, similarity))
+    if not late.isEmpty():
+        labels = connected_components(links.union(late))
     found = sketched.select("doc_id", "t1", "t2").join(firsts, ["t1", "t2"]).join(
         labels, F.col("text_id") == F.col("node"), "left").groupBy("doc_id").agg(
         F.min(F.coalesce("label", "text_id")).alias("class_id"))
@@ -198,19 +201,78 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def _open_pairs(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one group but of different classes, so far."""
-    members = groups.select("band", "key", "text_id").join(labels, F.col("text_id") == F.col("node"), "left").select(
-        "band", "key", "text_id", F.coalesce("label", "text_id").alias("label"))
-    classes = members.groupBy("band", "key", "label").agg(F.count("*").alias("n"))
-    largest = classes.groupBy("band", "key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
-                                                 F.count("*").alias("classes")).where("classes > 1")
-    members = members.join(largest, ["band", "key"])
-    outside = members.where("label != largest").select("band", "key", F.col("text_id").alias("x"),
-                                                       F.col("label").alias("own"))
-    return outside.join(members, ["band", "key"]).where(
-        (F.col("own") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("x") < F.col("text_id")))) \
-        .select(F.least("x", "text_id").alias("a"), F.greatest("x", "text_id").alias("b")).distinct()
+def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: texts to their shingles and counts, as packed 64-bit integers."""
+    for batch in batches:
+        for some in slices(batch):
+            text, hashes, counts = shingle_bags(split_words(some.column("text"), ALPHANUMERIC))
+            order = np.argsort(text, kind="stable")
+            edges = np.searchsorted(text[order], np.arange(some.num_rows + 1))
+            both = np.column_stack([hashes[order], counts[order].astype(np.uint64)])
+            yield pa.RecordBatch.from_arrays([
+                some.column("text_id"),
+                pa.array([both[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
+                names=["text_id", "bag"])
+
+
+def joining_links(ids: list[int], labels: list[int], bags: list[bytes], least: float) -> list[tuple[int, int]]:
+    """Links between texts of different classes, one for each two classes that come together."""
+    root = {label: label for label in labels}
+
+    def find(label: int) -> int:
+        while root[label] != label:
+            root[label] = label = root[root[label]]
+        return label
+
+    parts = [np.frombuffer(bag, np.uint64).reshape(-1, 2) for bag in bags]
+    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    hashes, counts = np.concatenate(parts).T
+    counts = counts.astype(np.int64)
+    _, shingle = np.unique(hashes, return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    owners, weights = owner[order], counts[order]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    edges = np.searchsorted(owner, np.arange(len(parts) + 1))
+    total = np.bincount(owner, counts, len(parts))
+    classes, found = np.array([find(x) for x in labels]), []
+    sizes = dict(zip(*np.unique(classes, return_counts=True)))
+    largest = max(sizes, key=sizes.get)
+    for x in np.flatnonzero(classes != largest):
+        own = shingle[edges[x]: edges[x + 1]]
+        lengths = lists[own + 1] - lists[own]
+        places = np.repeat(lists[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owners[places], np.minimum(weights[places], np.repeat(counts[edges[x]: edges[x + 1]], lengths)),
+                             len(parts))
+        for y in np.flatnonzero((shared >= least * (total + total[x] - shared) - 1e-9) & (shared > 0)):
+            a, b = find(labels[x]), find(labels[y])
+            if a != b:
+                root[a] = b
+                found.append((ids[x], ids[y]))
+    return found
+
+
+def _late_links(groups: DataFrame, labels: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` between texts of one group that are in different classes so far."""
+    members = materialize(groups.select("band", "key", "n", "text_id").join(
+        labels, F.col("text_id") == F.col("node"), "left").select(
+        "band", "key", "n", "text_id", F.coalesce("label", "text_id").alias("label")))
+    several = members.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where("low != high").select("band", "key")
+    members = materialize(members.join(several, ["band", "key"]))
+    texts = members.select("text_id").distinct().join(docs.withColumnRenamed("doc_id", "text_id"), "text_id") \
+        .dropDuplicates(["text_id"])
+    bags = materialize(texts.mapInArrow(_bags, "text_id long, bag binary"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    placed = members.withColumn("own", F.pmod(F.hash("text_id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    placed = placed.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                           "text_id", "label").join(bags, "text_id")
+
+    def search(table: pa.Table) -> pa.Table:
+        found = joining_links(*[table.column(c).to_pylist() for c in ("text_id", "label", "bag")], least)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return placed.groupBy("band", "key", "i", "j").applyInArrow(search, "a long, b long").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
