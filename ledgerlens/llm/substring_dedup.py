@@ -23,11 +23,12 @@ unique reach the grouping.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from functools import cached_property
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import SPACED, mix, slices, split_words, window_hashes
@@ -41,6 +42,19 @@ BUFFERED = 4_000_000
 """Windows that a task gathers before it sends a part of its sketch."""
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, first bytes first; high bytes are mostly alike and take little."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` numbers in ``data``."""
+    size = n * np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(-1, n).T).view(kind).ravel()
+
+
 def _cells(hashes: np.ndarray, row: int, log2_cells: int) -> np.ndarray:
     """Counter of each hash in one row of the sketch."""
     return (hashes >> np.uint64(32 * row + 32 - log2_cells)).astype(np.uint32) & np.uint32((1 << log2_cells) - 1)
@@ -62,8 +76,7 @@ def _sketch(width: int, log2_cells: int):
                 for k in range(1 << LOG2_SLICES):
                     if edges[k] < edges[k + 1]:
                         gaps = np.diff(own[edges[k]: edges[k + 1]], prepend=np.uint32(k << log2_slice))
-                        packed = pa.compress(gaps.tobytes(), codec="zstd", asbytes=True)
-                        for name, value in zip(out, (row, k, twice, gaps.nbytes, packed)):
+                        for name, value in zip(out, (row, k, twice, len(gaps), pack(gaps))):
                             out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("row", pa.int32()), ("slice", pa.int32()), ("twice", pa.bool_()), ("size", pa.int32()),
@@ -97,55 +110,74 @@ def _merge(log2_cells: int):
                 if key not in seen:
                     seen[key] = np.zeros(1 << log2_slice, bool), np.zeros(1 << log2_slice, bool)
                 once, twice = seen[key]
-                gaps = np.frombuffer(pa.decompress(part["cells"], part["size"], codec="zstd"), np.uint32)
-                cells = np.cumsum(gaps, dtype=np.int64)
+                cells = np.cumsum(unpack(part["cells"], part["size"], np.uint32), dtype=np.int64)
                 if not part["twice"]:
                     twice[cells] |= once[cells]
                     once[cells] = True
                 else:
                     twice[cells] = True
         for (row, k), (_, twice) in seen.items():
-            yield pa.RecordBatch.from_pydict({"row": [row], "slice": [k], "bits": [np.packbits(twice).tobytes()]},
+            yield pa.RecordBatch.from_pydict({"row": [row], "slice": [k], "bits": [pack(np.packbits(twice))]},
                                              schema=pa.schema([("row", pa.int32()), ("slice", pa.int32()),
                                                                ("bits", pa.binary())]))
 
     return run
 
 
-def repeated_counters(texts: DataFrame, width: int = WIDTH, log2_cells: int = LOG2_CELLS) -> np.ndarray:
-    """Merged sketch of all windows: for each row, one bit per counter that reached two.
+class Sketch:
+    """One bit for each counter of the merged sketch, set if it reached two; compressed until a task needs it."""
+
+    def __init__(self, parts: dict[tuple[int, int], bytes], log2_cells: int) -> None:
+        self.parts, self.log2_cells = parts, log2_cells
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        size = 1 << (self.log2_cells - LOG2_SLICES - 3)
+        bits = np.zeros((SKETCH_ROWS, size << LOG2_SLICES), np.uint8)
+        for (row, k), part in self.parts.items():
+            bits[row, k * size: (k + 1) * size] = unpack(part, size, np.uint8)
+        return bits
+
+    def repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the hashes that may occur more than once."""
+        at = np.arange(len(hashes))
+        for row in range(SKETCH_ROWS):
+            cells = _cells(hashes[at], row, self.log2_cells)
+            bit = np.uint8(128) >> (cells & np.uint32(7)).astype(np.uint8)
+            at = at[self.bits[row][cells >> np.uint32(3)] & bit != 0]
+        return at
+
 
-    Its size is ``SKETCH_ROWS * 2**log2_cells`` bits for any corpus, which bounds
+def count_windows(texts: DataFrame, width: int = WIDTH, log2_cells: int = LOG2_CELLS) -> Sketch:
+    """Merged sketch of all windows.
+
+    It has at most ``SKETCH_ROWS * 2**log2_cells`` bits for any corpus, which bounds
     what reaches the driver and is broadcast from there.
     """
     parts = texts.select("text").mapInArrow(_sketch(width, log2_cells),
                                             "row int, slice int, twice boolean, size int, cells binary")
     merged = parts.repartition(shuffle_partitions(texts.sparkSession), "row", "slice").mapInArrow(
         _merge(log2_cells), "row int, slice int, bits binary")
-    size = 1 << (log2_cells - LOG2_SLICES - 3)
-    sketch = np.zeros((SKETCH_ROWS, 1 << (log2_cells - 3)), np.uint8)
-    for row, k, bits in merged.toLocalIterator():
-        sketch[row, k * size: (k + 1) * size] = np.frombuffer(bits, np.uint8)
-    return sketch
+    return Sketch({(row, k): bytes(bits) for row, k, bits in merged.collect()}, log2_cells)
+
 
+WINDOW_COLUMNS = {"h1": np.int64, "h2": np.int32, "doc_id": np.int64, "start": np.int32, "n": np.int8}
+"""A window's hash in two parts, its place, and how often it occurs as far as its sender knows."""
 
-def _candidates(sketch, width: int, log2_cells: int):
-    """Task function: texts to the windows that the sketch takes for repeated."""
-    schema = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()),
-                        ("n", pa.int32())])
+
+def _candidates(sketch, width: int, n_parts: int):
+    """Task function: texts to the windows that may be repeated, packed by hash range."""
+    schema = pa.schema([("part", pa.int32()), ("size", pa.int32()), *[(c, pa.binary()) for c in WINDOW_COLUMNS]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
         for batch in batches:
             for some in slices(batch):
                 words = split_words(some.column("text"), SPACED)
                 hashes, at = window_hashes(words, width)
-                for row in range(SKETCH_ROWS):
-                    cells = _cells(hashes, row, log2_cells)
-                    kept = np.flatnonzero(bits[row][cells >> np.uint32(3)] & (np.uint8(128) >> (cells & np.uint32(7)).astype(np.uint8)))
-                    hashes, at = hashes[kept], at[kept]
-                if not len(at):
+                kept = sketch.value.repeated(hashes)
+                if not len(kept):
                     continue
+                hashes, at = hashes[kept], at[kept]
                 second = _second(words, width, at)
                 order = np.argsort(hashes, kind="stable")
                 hashes, second, at = hashes[order], second[order], at[order]
@@ -156,20 +188,57 @@ def _candidates(sketch, width: int, log2_cells: int):
                 # Settled places need no company under their key: each gets a key of its own.
                 keys = np.where(settled, mix(hashes + np.arange(1, len(at) + 1, dtype=np.uint64)), hashes)
                 text = np.searchsorted(words.first, at, side="right") - 1
-                ids = some.column("doc_id").take(pa.array(text))
-                start = (at - words.first[text]).astype(np.int32)
+                ids = some.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)[text]
+                # One more row for each settled window tells other tasks that it is repeated.
+                more = int(first.sum())
+                columns = [np.concatenate(pair) for pair in (
+                    (keys, hashes[first]), (second, second[first]), (ids, np.zeros(more, np.int64)),
+                    ((at - words.first[text]).astype(np.int32), np.full(more, -1, np.int32)),
+                    (np.where(settled, 2, 1).astype(np.int8), np.full(more, 2, np.int8)))]
+                part = ((columns[0] >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
+                # In reading order, neighbours share most of their place.
+                order = np.lexsort((columns[3], columns[2], part))
+                edges = np.searchsorted(part[order], np.arange(n_parts + 1))
+                groups = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys.view(np.int64)), pa.array(second), ids, pa.array(start),
-                    pa.array(np.where(settled, 2, 1).astype(np.int32))], schema=schema)
-                if first.any():
-                    n = int(first.sum())
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(hashes[first].view(np.int64)), pa.array(second[first]), pa.nulls(n, pa.int64()),
-                        pa.array(np.full(n, -1, np.int32)), pa.array(np.full(n, 2, np.int32))], schema=schema)
+                    pa.array(np.arange(n_parts, dtype=np.int32)), pa.array(np.diff(edges).astype(np.int32)),
+                    *[pa.array([pack(c[g]) if len(g) else b"" for g in groups], pa.binary()) for c in columns]],
+                    schema=schema)
 
     return run
 
 
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: packed windows to rows."""
+    for batch in batches:
+        for group in batch.to_pylist():
+            if group["size"]:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(unpack(group[c], group["size"], kind)) for c, kind in WINDOW_COLUMNS.items()],
+                    names=list(WINDOW_COLUMNS))
+
+
+def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: windows sorted by hash to the places of those that occur more than once."""
+    rest = [np.zeros(0, kind) for kind in WINDOW_COLUMNS.values()]
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rest = [np.concatenate([a, b.to_numpy(zero_copy_only=False)]) for a, b in zip(rest, batch.columns)]
+        h1, h2, doc_id, start, n = rest
+        if not len(h1):
+            continue
+        runs = np.flatnonzero(np.append(True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])))
+        # The last run may go on in the next batch.
+        end = len(h1) if batch is None else int(runs[-1])
+        rest = [c[end:] for c in rest]
+        runs = runs[runs < end]
+        if len(runs):
+            total = np.add.reduceat(n[:end].astype(np.int64), runs)
+            found = np.repeat(total > 1, np.diff(np.append(runs, end))) & (start[:end] >= 0)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[:end][found]), pa.array(start[:end][found])],
+                                             names=["doc_id", "start"])
+
+
 def _second(words, width: int, at: np.ndarray) -> np.ndarray:
     """32 more bits for the windows that start at the words ``at``."""
     hashes, places = window_hashes(words, width, salt=0x51ED270B)
@@ -217,12 +286,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, log2_cells: in
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketch = spark.sparkContext.broadcast(repeated_counters(docs, width, log2_cells))
-    windows = docs.mapInArrow(_candidates(sketch, width, log2_cells),
-                              "h1 long, h2 int, doc_id long, start int, n int")
-    total = F.sum("n").over(Window.partitionBy("h1", "h2"))
-    starts = windows.withColumn("total", total).where("total > 1 and start >= 0").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"))
+    sketch = spark.sparkContext.broadcast(count_windows(docs, width, log2_cells))
+    n = shuffle_partitions(spark)
+    packed = docs.where("doc_id is not null").mapInArrow(
+        _candidates(sketch, width, 4 * n), "part int, size int, " + ", ".join(f"{c} binary" for c in WINDOW_COLUMNS))
+    windows = packed.where("size > 0").repartition(n, "part").mapInArrow(
+        _windows, "h1 long, h2 int, doc_id long, start int, n byte")
+    starts = windows.sortWithinPartitions("h1", "h2").mapInArrow(_repeated, "doc_id long, start int").groupBy(
+        "doc_id").agg(F.collect_list("start").alias("starts"))
     return docs.join(starts, "doc_id", "left").mapInArrow(
         _cut(width), "doc_id long, n_words long, n_removed long, kept_text string")
 
