@@ -38,7 +38,7 @@ WIDTH = 35
 SKETCH_ROWS = 2
 LOG2_CELLS = 29
 LOG2_SLICES = 6
-BUFFERED = 4_000_000
+BUFFERED = 2_000_000
 """Windows that a task gathers before it sends a part of its sketch."""
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 BLOCK = 1 << 20
 """Bytes hashed at a time."""
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Texts are handled in groups of about this many bytes; a longer text is a group of its own."""
 
 _BASE = 0x9E3779B97F4A7C15
