@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import let
 from ledgerlens.session import table_path
 
 WIDTH = 3
@@ -66,17 +67,23 @@ def remove_repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     kept_columns = [c for c in docs.columns if c != "lines_removed"]
     marked = docs.select(F.struct(*kept_columns).alias("row"), F.col("doc_id").alias("key")).join(
         gone.withColumnRenamed("doc_id", "key"), "key", "left")
-    lines = _lines(F.col("row.text"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        let(_lines(F.col("row.text")), lambda lines: _without(lines, F.col("gone"))))
+    return marked.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept_columns],
+                         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
+
+
+def _without(lines: Column, gone: Column) -> Column:
+    """The text of ``lines`` without those that ``gone`` counts, in order, among the lines with text."""
     filled = F.filter(F.transform(lines, lambda x, k: F.when(F.trim(x) != "", k)), lambda k: k.isNotNull())
-    cuts = marked.withColumn("lines", F.when(F.col("gone").isNotNull(), lines)) \
-        .withColumn("filled", F.when(F.col("gone").isNotNull(), filled)) \
-        .withColumn("cuts", F.expr("transform(gone, k -> get(filled, k))"))
-    stretches = F.expr("""flatten(transform(sequence(0, size(cuts)), k -> slice(lines,
-        if(k = 0, 0, get(cuts, k - 1) + 1) + 1,
-        if(k = size(cuts), size(lines), get(cuts, k)) - if(k = 0, 0, get(cuts, k - 1) + 1))))""")
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(stretches, "\n"))
-    return cuts.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept_columns],
-                       F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
+
+    def stretch(cuts: Column, k: Column) -> Column:
+        begin = F.when(k == 0, F.lit(0)).otherwise(F.get(cuts, k - 1) + 1)
+        end = F.when(k == F.size(cuts), F.size(lines)).otherwise(F.get(cuts, k))
+        return F.slice(lines, begin + 1, end - begin)
+
+    return let(let(filled, lambda f: F.transform(gone, lambda k: F.get(f, k))), lambda cuts: F.array_join(
+        F.flatten(F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda k: stretch(cuts, k))), "\n"))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ Everything is built-in column functions within one scan; nothing is shuffled.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import let
 from ledgerlens.session import materialize, table_path
 
 BLANKS = " \t\n\u000b\f\r"
@@ -26,11 +26,6 @@ SAMPLE_ROWS = 2_000
 """Rows on which costs and rejections are measured; the rules then judge every row."""
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def split_words(text: Column) -> Column:
     """Words between white space; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -43,7 +38,7 @@ def count_symbols(text: Column) -> Column:
 def count_repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def count_repeated_words(words: Column) -> Column:
@@ -53,6 +48,10 @@ def count_repeated_words(words: Column) -> Column:
     others. Sorting brings equal windows together; their positions, sorted again, give
     the number of words that they cover.
     """
+    return let(words, _repeated_words)
+
+
+def _repeated_words(words: Column) -> Column:
     n = F.size(words)
     bits = F.length(F.bin(n))
     packed = F.transform(F.sequence(F.lit(0), n - WINDOW), lambda k: F.call_function(
@@ -74,7 +73,7 @@ def count_repeated_words(words: Column) -> Column:
                                                  p.alias("last")), lambda a: a["n"])
 
     return F.when(n < WINDOW, F.lit(0).cast("long")).otherwise(
-        _let(F.sort_array(packed), lambda windows: _let(places(windows), covered)))
+        let(F.sort_array(packed), lambda windows: let(places(windows), covered)))
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
