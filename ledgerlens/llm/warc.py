@@ -28,6 +28,9 @@ from ledgerlens.session import ensure_checkpoint_dir, shuffle_partitions, table_
 LEAST_SHARED_BYTES = 1000
 """Payloads below this size are stored again for each page."""
 
+INFLATED_BYTES = 4096
+"""Compressed bytes read at a time, so that a short record costs no copy of the rest of its file."""
+
 MEMBER_START = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
@@ -114,6 +117,18 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, in
     return headers, payload, end + 4
 
 
+def inflate(data: bytes, start: int) -> tuple[bytes, int] | None:
+    """Content and end of the gzip member at ``start``; None if it is damaged or cut short."""
+    inflater, parts, at = zlib.decompressobj(31), [], start
+    while not inflater.eof and at < len(data):
+        try:
+            parts.append(inflater.decompress(data[at: at + INFLATED_BYTES]))
+        except zlib.error:
+            return None
+        at = min(at + INFLATED_BYTES, len(data))
+    return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Start, end, headers and payload of each record of an archive, in order.
 
@@ -124,13 +139,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     while at < len(data):
         found, end = [], at
         if data.startswith(MEMBER_START, at):
-            inflater = zlib.decompressobj(31)
-            try:
-                content = inflater.decompress(data[at:] if at else data)
-            except zlib.error:
-                content = None
-            if content is not None and inflater.eof:
-                end, inner = len(data) - len(inflater.unused_data), 0
+            member = inflate(data, at)
+            if member is not None:
+                (content, end), inner = member, 0
                 while inner < len(content) and (record := parse_record(content, inner)):
                     found.append(record[:2])
                     inner = record[2]
