@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
 PENNY = "0.01"
 
 
@@ -42,8 +41,15 @@ def snapshot_frame(purchases: DataFrame, given: dt.datetime | None = None) -> Da
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored (42 hours is 1)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    # The difference of two timestamps without time zone is the same in every session zone.
+    gap = end - start
+    days = F.extract(F.lit("DAY"), gap).cast("int")
+    return (days - (gap < F.make_dt_interval(days=days)).cast("int")).cast("bigint")
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A literal without time zone, whatever the zone of the machine and the session."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def rfm_gross(purchases: DataFrame, snapshot: dt.datetime) -> DataFrame:
@@ -58,7 +64,7 @@ def rfm_gross(purchases: DataFrame, snapshot: dt.datetime) -> DataFrame:
                 F.sum("TOTAL_PRICE").alias("_GROSS")))
     return agg.select(
         "CUSTOMER_ID",
-        whole_days_between(F.col("_last"), F.lit(snapshot).cast("timestamp_ntz")).alias("RECENCY"),
+        whole_days_between(F.col("_last"), wall_clock(snapshot)).alias("RECENCY"),
         F.col("FREQUENCY").cast("bigint"),
         F.col("_GROSS"),
         F.col("_GROSS").cast("double").alias("GROSS_MONETARY"),

@@ -66,7 +66,17 @@ class IngestResult:
 
 def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet",
                    schema: T.StructType = TILL_EXPORT_SCHEMA, options: dict | None = None) -> DataFrame:
-    """Read a till export as stored, with a declared schema and no inference."""
+    """Read a till export with the declared types, by position.
+
+    A Parquet file's own column names are kept, whatever they are, and so are its
+    columns after the declared ones. Fewer columns than declared is an error.
+    """
+    if fmt == "parquet":
+        stored = spark.read.options(**(options or {})).parquet(path).schema.fields
+        if len(stored) < len(schema.fields):
+            raise ValueError(f"expected at least {len(schema.fields)} columns, got {len(stored)}")
+        declared = [T.StructField(own.name, field.dataType) for own, field in zip(stored, schema.fields)]
+        schema = T.StructType(declared + stored[len(declared):])
     reader = spark.read.schema(schema).options(**(options or {}))
     if fmt == "csv":
         reader = reader.option("header", True).option("ignoreLeadingWhiteSpace", False) \

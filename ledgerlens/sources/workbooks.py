@@ -15,6 +15,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable
 from xml.etree import ElementTree as ET
 
@@ -125,13 +126,11 @@ def decode_workbook(content: bytes) -> list[list]:
         if el.tag != f"{_NS_MAIN}row":
             continue
         cells: list = [None] * 8
-        any_value = False
+        any_value, idx = False, -1
         for c in el.iter(f"{_NS_MAIN}c"):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref or "")
-            if not m:
-                continue
-            idx = _col_index(m.group(1))
+            # A cell without a reference follows the one before it.
+            m = _CELL_REF.match(c.get("r") or "")
+            idx = _col_index(m.group(1)) if m else idx + 1
             if idx > 7:
                 continue
             kind = c.get("t", "n")
@@ -149,8 +148,13 @@ def decode_workbook(content: bytes) -> list[list]:
             elif kind == "b":
                 value = v.text
             else:
-                num = float(v.text)
-                if idx == 4 or int(c.get("s", "0")) in dates:
+                try:
+                    num = float(v.text)
+                except ValueError:
+                    num = None
+                if num is None:
+                    value = v.text
+                elif idx == 4 or int(c.get("s", "0")) in dates:
                     value = _serial_to_timestamp(num) if idx == 4 else _number_text(num)
                 elif idx in _TEXT_COLUMNS:
                     value = _number_text(num)
@@ -169,6 +173,11 @@ def decode_workbook(content: bytes) -> list[list]:
     return out
 
 
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, OverflowError,
+              EOFError, OSError, RuntimeError, NotImplementedError)
+"""What damaged, encrypted or foreign files raise while they are decoded."""
+
+
 def decode_files(batches: Iterable[pd.DataFrame]):
     """``mapInPandas`` kernel: one output row per data row, or one error row per bad file."""
     cols = ["FILE_NAME", "MODIFIED_AT", "ROW_NUMBER", "INVOICE_ID", "STOCK_CODE", "DESCRIPTION", "QUANTITY_TEXT",
@@ -178,9 +187,9 @@ def decode_files(batches: Iterable[pd.DataFrame]):
         for name, modified, content in zip(pdf["file_name"], pdf["modified_at"], pdf["content"]):
             try:
                 rows = decode_workbook(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError, EOFError, OSError) as exc:
+            except UNREADABLE as exc:
                 out.append([name, modified, None, None, None, None, None, None, None, None, None,
-                            f"{type(exc).__name__}: {exc}"[:500]])
+                            f"{type(exc).__name__}: {exc}"])
                 continue
             for r in rows:
                 cells = r[1:]
@@ -200,9 +209,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 def workbook_lines(decoded: DataFrame) -> DataFrame:
     """Canonical lines (with ``FILE_NAME``) from decoded rows of readable files."""
     ok = decoded.where(F.col("ERROR").isNull())
-    qty = F.col("QUANTITY_TEXT").cast("double")
-    cust = F.col("CUSTOMER_ID_TEXT").cast("double")
-    price = F.col("UNIT_PRICE_TEXT").cast("double")
+    qty = F.col("QUANTITY_TEXT").try_cast("double")
+    cust = F.col("CUSTOMER_ID_TEXT").try_cast("double")
+    price = F.col("UNIT_PRICE_TEXT").try_cast("double")
     return ok.select(
         "FILE_NAME", "INVOICE_ID", "STOCK_CODE", "DESCRIPTION",
         F.when(qty == F.floor(qty), qty).cast("bigint").alias("QUANTITY"), "INVOICE_DATE",

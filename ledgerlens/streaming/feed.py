@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators import cleaning, rfm
 from ledgerlens.schema import CANONICAL_COLUMNS, SERVICE_CODES
@@ -112,8 +113,10 @@ def process_batch(paths: FeedPaths, buckets: int = BUCKETS):
         feed_quarantine(parsed).write.mode("overwrite").parquet(os.path.join(paths.quarantine, f"epoch={epoch_id}"))
         valid = parsed.where(F.col("_KIND") == "valid").select(*CANONICAL_COLUMNS)
         distinct = valid.dropDuplicates().withColumn("bucket", _bucket(buckets))
+        # Batches without a new line leave no file to take a schema from.
+        stored_schema = T.StructType([*distinct.schema.fields, T.StructField("epoch", T.LongType())])
         if _exists(spark, paths.lines):
-            stored = spark.read.parquet(paths.lines).where(F.col("epoch") != epoch_id).drop("epoch")
+            stored = spark.read.schema(stored_schema).parquet(paths.lines).where(F.col("epoch") != epoch_id).drop("epoch")
             new = distinct.join(stored, [*_null_safe_key(distinct, stored), distinct["bucket"] == stored["bucket"]],
                                 "left_anti")
         else:
@@ -133,7 +136,7 @@ def process_batch(paths: FeedPaths, buckets: int = BUCKETS):
         counters.write.mode("overwrite").parquet(os.path.join(paths.counters, f"epoch={epoch_id}"))
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most `buckets` values
         if touched:
-            lines = spark.read.parquet(paths.lines).where(F.col("bucket").isin(touched))
+            lines = spark.read.schema(stored_schema).parquet(paths.lines).where(F.col("bucket").isin(touched))
             state = customer_state(lines.drop("epoch"))
             (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(paths.state))
@@ -168,7 +171,8 @@ def run_feed_to_end(spark: SparkSession, source: str, paths: FeedPaths, max_file
 
 def stored_lines(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """Distinct valid feed lines stored so far."""
-    return spark.read.parquet(paths.lines).select(*CANONICAL_COLUMNS)
+    schema = parse_feed(spark.createDataFrame([], FEED_SCHEMA)).select(*CANONICAL_COLUMNS).schema
+    return spark.read.schema(schema).parquet(paths.lines).select(*CANONICAL_COLUMNS)
 
 
 def stored_quarantine(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -197,7 +201,7 @@ def current_rfm(spark: SparkSession, paths: FeedPaths, threshold: str = rfm.PENN
     net = F.col("GROSS") - F.abs(F.coalesce(F.col("CANCELLED"), F.lit(0).cast("decimal(38,4)")))
     table = buyers.where(net >= F.lit(threshold).cast("decimal(38,4)")).select(
         "CUSTOMER_ID",
-        rfm.whole_days_between(F.col("LAST_PURCHASE"), F.lit(snap).cast("timestamp_ntz")).alias("RECENCY"),
+        rfm.whole_days_between(F.col("LAST_PURCHASE"), rfm.wall_clock(snap)).alias("RECENCY"),
         F.col("FREQUENCY").cast("bigint"), F.col("GROSS").cast("double").alias("GROSS_MONETARY"),
         F.abs(F.coalesce(F.col("CANCELLED"), F.lit(0))).cast("double").alias("REFUNDS"),
         net.cast("double").alias("MONETARY"))

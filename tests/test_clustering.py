@@ -91,7 +91,8 @@ def brute_dbscan(x, eps, m):
         hits = lab[nb[i] & core]
         if len(hits):
             lab[i] = hits.min()
-    return lab
+    found = np.unique(lab[lab >= 0])
+    return np.where(lab < 0, -1, np.searchsorted(found, lab))
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -110,8 +111,13 @@ def test_dbscan_line_fixture(spark):
     got = dbscan.dbscan_sweep_labels(line(spark, [0, 1, 2, 10, 11, 12, 50]), eps_values=(1.0,),
                                      min_samples_values=(3,)).orderBy("CUSTOMER_ID").collect()
     labels = [r["CLUSTER"] for r in got]
-    assert labels[:3] == [labels[0]] * 3 and labels[3:6] == [labels[3]] * 3 and labels[6] == -1
-    assert labels[0] != labels[3]
+    assert labels == [0, 0, 0, 1, 1, 1, -1]
+
+
+def test_dbscan_takes_large_customer_ids(spark):
+    far = line(spark, [0, 1, 2]).withColumn("CUSTOMER_ID", F.col("CUSTOMER_ID") + 3_000_000_000)
+    got = dbscan.dbscan_sweep_labels(far, eps_values=(1.0,), min_samples_values=(3,)).collect()
+    assert [r["CLUSTER"] for r in got] == [0, 0, 0]
 
 
 def brute_mean_shift(x, h):
