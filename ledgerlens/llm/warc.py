@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir, shuffle_partitions, table_path
+from ledgerlens.session import ensure_checkpoint_dir, table_path
 
 LEAST_SHARED_BYTES = 1000
 """Payloads below this size are stored again for each page."""
