@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import half_even
@@ -201,20 +201,21 @@ def band_customers(rated: DataFrame, labels: DataFrame, id_col: str = "CUSTOMER_
         F.col(id_col), F.col("CLUSTER").cast("int"), "SEGMENT")
 
 
-def segment_profile(rated: DataFrame, banded: DataFrame, id_col: str = "CUSTOMER_ID") -> DataFrame:
-    """Thirteen value measures per tier, always three rows (Gold, Silver, Bronze)."""
-    df = rated.join(banded.select(id_col, "SEGMENT"), id_col, "inner").where(F.col("SEGMENT").isNotNull())
-    agg = df.groupBy("SEGMENT").agg(
+def _value_sums(rated: DataFrame, banded: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
+    """What the value measures are made of, per group of tiered customers."""
+    df = rated.join(banded.select(id_col, *keys), id_col, "inner").where(F.col("SEGMENT").isNotNull())
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("CUSTOMERS"), F.avg("RECENCY").alias("_r"), F.avg("FREQUENCY").alias("_f"),
         F.avg("MONETARY").alias("_m"), F.avg("AVG_ORDER_VALUE").alias("_aov"), F.avg("RFM_SCORE").alias("_s"),
         F.avg("IS_UK").alias("_uk"), F.sum("FREQUENCY").alias("TRANSACTIONS"), F.sum("MONETARY").alias("_rev"))
-    spark = rated.sparkSession
-    spine = spark.createDataFrame([(t, i) for i, t in enumerate(TIERS)], "SEGMENT string, _order int")
-    out = spine.join(agg, "SEGMENT", "left")
+
+
+def _value_measures() -> list[Column]:
+    """Thirteen measures of each group, some as shares of all groups."""
     rev = F.bround(F.col("_rev"), 2)
-    everyone = Window.partitionBy()  # three rows
-    return out.select(
-        "SEGMENT", F.col("CUSTOMERS").cast("bigint"),
+    everyone = Window.partitionBy()  # one row for each tier or cluster
+    return [
+        F.col("CUSTOMERS").cast("bigint"),
         half_even(F.col("CUSTOMERS") * 100.0 / F.sum("CUSTOMERS").over(everyone), 1).alias("CUSTOMER_PCT"),
         half_even("_r", 1).alias("MEAN_RECENCY"), half_even("_f", 2).alias("MEAN_FREQUENCY"),
         half_even("_m", 2).alias("MEAN_MONETARY"), half_even("_aov", 2).alias("MEAN_AOV"),
@@ -222,7 +223,20 @@ def segment_profile(rated: DataFrame, banded: DataFrame, id_col: str = "CUSTOMER
         F.col("TRANSACTIONS").cast("bigint"), rev.cast("double").alias("REVENUE"),
         half_even(rev * 100 / F.sum(rev).over(everyone), 1).alias("REVENUE_PCT"),
         half_even(rev / F.col("CUSTOMERS"), 2).alias("ARPC"),
-        half_even(F.try_divide(rev, F.col("TRANSACTIONS")), 2).alias("ARPT"), "_order").orderBy("_order").drop("_order")
+        half_even(F.try_divide(rev, F.col("TRANSACTIONS")), 2).alias("ARPT")]
+
+
+def segment_profile(rated: DataFrame, banded: DataFrame, id_col: str = "CUSTOMER_ID") -> DataFrame:
+    """Thirteen value measures per tier, always three rows (Gold, Silver, Bronze)."""
+    spine = rated.sparkSession.createDataFrame([(t, i) for i, t in enumerate(TIERS)], "SEGMENT string, _order int")
+    return spine.join(_value_sums(rated, banded, id_col, ["SEGMENT"]), "SEGMENT", "left").select(
+        "SEGMENT", *_value_measures(), "_order").orderBy("_order").drop("_order")
+
+
+def cluster_profile(rated: DataFrame, banded: DataFrame, id_col: str = "CUSTOMER_ID") -> DataFrame:
+    """The measures of ``segment_profile`` for each cluster, with its tier; noise has no row."""
+    return _value_sums(rated, banded, id_col, ["CLUSTER", "SEGMENT"]).select(
+        "CLUSTER", "SEGMENT", *_value_measures()).orderBy("CLUSTER")
 
 
 def segment_distributions(rated: DataFrame, banded: DataFrame, id_col: str = "CUSTOMER_ID",

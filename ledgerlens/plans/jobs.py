@@ -1,9 +1,10 @@
 """Named jobs over a folder of raw tables.
 
 Each job takes a session and the folder holding ``invoice_lines.parquet``
-(and, for the multi-channel jobs, ``workbooks.parquet`` and
-``line_feed.parquet``) and returns a DataFrame. Jobs that write files take an
-output folder as an extra argument and return the main result as well.
+(and, for the multi-channel jobs, ``workbooks.parquet``, ``line_feed.parquet``
+and ``channel_resends.parquet``) and returns a DataFrame. Jobs that write files take an
+output folder as an extra argument and return the main result as well. Tables that a job
+keeps besides its result go to ``session.output_path``.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
+from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring, shopping
 from ledgerlens.operators import segments as seg_ops
 from ledgerlens.plans import pipeline
-from ledgerlens.session import ensure_checkpoint_dir, materialize, table_path
+from ledgerlens.schema import CANONICAL_COLUMNS
+from ledgerlens.session import ensure_checkpoint_dir, materialize, output_path, table_path
+from ledgerlens.sources import line_feed, sinks
 from ledgerlens.sources import workbooks as wb_source
 from ledgerlens.streaming import feed as feed_stream
+from ledgerlens.streaming import quarantine as feed_quarantine
 from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines
 
 TILL = "invoice_lines"
@@ -55,11 +60,26 @@ def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(scoring.rated_customers(r.table, c.purchases))
 
 
+def keep(spark: SparkSession, tables_dir: str, name: str, table: DataFrame, csv: bool = False) -> DataFrame:
+    """Compute ``table`` once, write it to the output table ``name`` (as Parquet or CSV), and return it.
+
+    What is returned does not read the output, so a later run may replace that.
+    """
+    table = materialize(table)
+    (sinks.write_csv if csv else sinks.write_parquet)(table, output_path(spark, tables_dir, name))
+    return table
+
+
 # --- ingest and cleaning ---------------------------------------------------
 
 def ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw till lines read with a declared schema and bound to canonical names and types."""
-    return canonical_lines(spark, tables_dir)
+    """Raw till lines read with a declared schema and bound to canonical names and types.
+
+    Keeps ``till_ingest``: the number of rows and the source's own column names.
+    """
+    found = ingest_transactions(spark, table_path(tables_dir, TILL))
+    sinks.write_parquet(found.report(), output_path(spark, tables_dir, "till_ingest"))
+    return found.lines
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +123,15 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned lines: purchases and cancellations with totals and the cancellation flag."""
-    return cleaning.clean_transactions(canonical_lines(spark, tables_dir)).lines
+    """Cleaned lines: purchases and cancellations with totals and the cancellation flag.
+
+    Keeps ``purchases``, ``cancellations`` and the counters ``cleaning_report``.
+    """
+    c = cleaned(spark, tables_dir)
+    for name, table in (("purchases", c.purchases.drop("IS_CANCELLATION")),
+                        ("cancellations", c.cancellations.drop("IS_CANCELLATION")), ("cleaning_report", c.report)):
+        sinks.write_parquet(table, output_path(spark, tables_dir, name))
+    return c.lines
 
 
 # --- customer features ------------------------------------------------------
@@ -155,8 +182,18 @@ def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer RFM table net of refunds."""
-    return customer_table(spark, tables_dir).table
+    """The customer RFM table net of refunds.
+
+    Keeps ``rfm``, ``rfm_csv`` and ``rfm_report``: the snapshot and the number of customers dropped.
+    """
+    c = cleaned(spark, tables_dir)
+    result = rfm.rfm_table(c.purchases, c.cancellations)
+    table = keep(spark, tables_dir, "rfm", result.table)
+    sinks.write_csv(table, output_path(spark, tables_dir, "rfm_csv"))
+    snapshot = F.lit(None) if result.snapshot is None else rfm.wall_clock(result.snapshot)
+    sinks.write_parquet(result.dropped().select(snapshot.cast("timestamp_ntz").alias("SNAPSHOT"), "DROPPED_CUSTOMERS"),
+                        output_path(spark, tables_dir, "rfm_report"))
+    return table
 
 
 def rfm_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,9 +370,10 @@ SWEEP_COLUMNS = ["ALGORITHM", "PARAMETER", "K", "SSE", "N_CLUSTERS", "SILHOUETTE
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """K-Means for k = 1..12 on the customer ratings, best of ten seeded starts."""
+    """K-Means for k = 1..12 on the customer ratings, best of ten seeded starts. Keeps ``kmeans_labels``."""
     pts = rated(spark, tables_dir)
     meta, labels, _ = seg_ops.kmeans_sweep(pts)
+    labels = keep(spark, tables_dir, "kmeans_labels", labels)
     return seg_ops.score_runs(pts, meta, labels).select(*SWEEP_COLUMNS)
 
 
@@ -380,8 +418,10 @@ def ward_micro_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 55 runs of the four sweeps in run order."""
-    return seg_ops.model_iterations(rated(spark, tables_dir)).results.select(*seg_ops.RESULT_COLUMNS)
+    """All 55 runs of the four sweeps in run order. Keeps them as the CSV table ``model_results``."""
+    results = seg_ops.model_iterations(rated(spark, tables_dir)).results.select(*seg_ops.RESULT_COLUMNS)
+    sinks.write_csv(results, output_path(spark, tables_dir, "model_results"))
+    return results
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,8 +441,59 @@ def holdout_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rated customer with its cluster and Gold / Silver / Bronze tier."""
-    return seg_ops.segment_customers(rated(spark, tables_dir)).segments
+    """Every rated customer with its cluster and Gold / Silver / Bronze tier.
+
+    Keeps ``segments``, ``segments_csv``, ``model_results``, ``selection`` (with its
+    holdout silhouette) and ``segment_profile``.
+    """
+    found = seg_ops.segment_customers(rated(spark, tables_dir))
+    segments = keep(spark, tables_dir, "segments", found.segments)
+    for name, table in (("segments_csv", segments), ("model_results", found.results), ("selection", found.selection),
+                        ("segment_profile", found.profile)):
+        sinks.write_csv(table, output_path(spark, tables_dir, name))
+    return segments
+
+
+# --- shopping behaviour ------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month, and net revenue."""
+    return shopping.cohort_retention(cleaned(spark, tables_dir).lines)
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cancellation line with the purchase it reverses, null where the data holds none."""
+    return shopping.match_refunds(cleaned(spark, tables_dir).lines)
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought on invoices that already hold certain other products."""
+    return shopping.association_rules(cleaned(spark, tables_dir).purchases)
+
+
+def export_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write nine profile and diagnostics tables as CSV, and list what the written files hold."""
+    c = cleaned(spark, tables_dir)
+    customers = materialize(rfm.rfm_table(c.purchases, c.cancellations).table)
+    tables = {
+        "numeric_summary": profiling.numeric_summary([("purchases", c.purchases, PURCHASE_COLUMNS),
+                                                      ("rfm", customers, RFM_SUMMARY_COLUMNS)]),
+        "categorical_profile": profiling.categorical_profile(c.purchases),
+        "correlation_matrix": profiling.correlation_matrix(customers),
+        "weekday_profile": diagnostics.weekday_profile(c.purchases),
+        "hour_profile": diagnostics.hour_profile(c.purchases),
+        "cancellation_summary": diagnostics.cancellation_summary(c.lines),
+        "top_products": diagnostics.top_products(c.lines),
+        "description_variants": diagnostics.description_variants(c.purchases),
+        "description_consistency": diagnostics.description_consistency(c.lines),
+    }
+    written = []
+    for name, table in tables.items():
+        path = output_path(spark, tables_dir, f"report/{name}")
+        sinks.write_csv(table, path)
+        stored = sinks.read_csv(spark, path, table.schema)
+        written.append((name, stored.count(), len(stored.columns)))
+    return spark.createDataFrame(written, "TABLE_NAME string, ROW_COUNT bigint, COLUMN_COUNT int")
 
 
 # --- channels, streaming, pipeline ---------------------------------------------------
@@ -415,10 +506,43 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice lines decoded from every readable uploaded workbook."""
-    files = spark.read.parquet(table_path(tables_dir, "workbooks"))
-    lines, _, _ = wb_source.ingest_workbooks(files)
-    return lines.select(*wb_source.LINE_COLUMNS)
+    """Invoice lines decoded from every readable uploaded workbook; known uploads are not decoded again."""
+    return wb_source.workbook_lines(uploads(spark, tables_dir)).select(*wb_source.LINE_COLUMNS)
+
+
+def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept table ``uploads``: what all workbooks hold, or why they cannot be read."""
+    return wb_source.add_uploads(spark.read.parquet(table_path(tables_dir, "workbooks")),
+                                 output_path(spark, tables_dir, "uploads"))
+
+
+def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded workbooks that cannot be read, with upload time and reason."""
+    return wb_source.quarantine(uploads(spark, tables_dir))
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ingested source file with its number of rows and its own column names."""
+    till = ingest_transactions(spark, table_path(tables_dir, TILL)).report().select(
+        F.lit("till").alias("SOURCE"), F.lit(TILL).alias("FILE_NAME"), F.lit(None).cast("timestamp_ntz").alias("MODIFIED_AT"),
+        F.col("rows").alias("ROW_COUNT"), F.col("source_columns").alias("COLUMN_NAMES"))
+    return till.unionByName(wb_source.upload_report(uploads(spark, tables_dir)).withColumn("SOURCE", F.lit("workbook")))
+
+
+def stream_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid records of the line feed and of all channels' resends, counted by source file and reason."""
+    sources = [os.path.join(tables_dir, f"{name}.parque[t]") for name in ("line_feed", "channel_resends")]
+    return feed_quarantine.summarize(spark, sources, output_path(spark, tables_dir, "quarantined_records"))
+
+
+def channel_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales channel, the lines that only it delivered and those shared with each other channel."""
+    channels = dict(zip(pipeline.SOURCE_ORDER, pipeline.channel_inputs(spark, tables_dir)))
+    resends = materialize(line_feed.parse_feed(
+        spark.read.parquet(table_path(tables_dir, "channel_resends")).select("channel", "payload")))
+    return pipeline.channel_overlap({
+        name: lines.select(*CANONICAL_COLUMNS).unionByName(line_feed.feed_lines(resends.where(F.col("channel") == name)))
+        for name, lines in channels.items()})
 
 
 def stream_ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,9 +569,12 @@ def _feed_glob(tables_dir: str) -> str:
 
 
 def merge_transaction_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Till, workbook and feed lines merged into one transaction table, each distinct line once."""
+    """Till, workbook and feed lines merged into one transaction table, each distinct line once.
+
+    The table ``transactions`` is kept, and a run adds only the lines that it lacks.
+    """
     till, wb, fl = pipeline.channel_inputs(spark, tables_dir)
-    return pipeline.merge_into(spark, _run_folder(spark, "transactions"), pipeline.merge_sources(till, wb, fl))
+    return pipeline.merge_into(spark, output_path(spark, tables_dir, "transactions"), pipeline.merge_sources(till, wb, fl))
 
 
 def rfm_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
 from ledgerlens.operators import segments as seg_ops
 from ledgerlens.schema import CANONICAL_COLUMNS
-from ledgerlens.session import materialize, table_path
+from ledgerlens.session import materialize, path_exists, table_path
 from ledgerlens.sources import line_feed, sinks, workbooks
 from ledgerlens.sources.transactions import ingest_transactions
 
@@ -127,10 +127,7 @@ def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame) -> Data
 
     Rerunning with the same input appends nothing.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
+    if path_exists(spark, table_dir):
         existing = spark.read.parquet(table_dir)
         cond = [incoming[c].eqNullSafe(existing[c]) for c in CANONICAL_COLUMNS]
         incoming = incoming.join(existing, cond, "left_anti")
@@ -150,6 +147,32 @@ def channel_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return till, wb, fl
 
 
+def channel_overlap(channels: dict[str, DataFrame]) -> DataFrame:
+    """Per channel, its distinct lines, those that no other channel has, and those shared with each other one.
+
+    ``channels`` maps names to canonical lines. A line is the combination of all eight
+    columns, nulls equal. Lines shuffle once; a few sums give all figures.
+    """
+    names = list(channels)
+    lines = None
+    for k, part in enumerate(channels.values()):
+        part = part.select(*CANONICAL_COLUMNS, F.lit(1 << k).alias("_in"))
+        lines = part if lines is None else lines.unionByName(part)
+    found = lines.groupBy(*CANONICAL_COLUMNS).agg(F.bit_or("_in").alias("_in")).groupBy("_in").agg(
+        F.count("*").alias("_n"))
+
+    def total(having: int, mask: int, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_in").bitwiseAND(F.lit(mask)) == having, F.col("_n"))),
+                          F.lit(0)).cast("bigint").alias(name)
+
+    rows = [F.struct(F.lit(name).alias("SOURCE"), total(1 << k, 1 << k, "LINES"),
+                     total(1 << k, (1 << len(names)) - 1, "UNIQUE_LINES"),
+                     *[F.lit(None).cast("bigint").alias(f"SHARED_{other.upper()}") if j == k else
+                       total(1 << k | 1 << j, 1 << k | 1 << j, f"SHARED_{other.upper()}")
+                       for j, other in enumerate(names)]) for k, name in enumerate(names)]
+    return found.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
 def rfm_all_channels(merged: DataFrame) -> DataFrame:
     """The RFM table over merged lines of every channel."""
     clean = cleaning.clean_transactions(merged.select(*CANONICAL_COLUMNS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import tempfile
@@ -80,6 +81,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where jobs over ``tables_dir`` keep the table ``name`` that they write.
+
+    The folder comes from the setting ``spark.ledgerlens.output.dir``, and each folder
+    of input tables has its own place in it. Without the setting, outputs go to the
+    session's checkpoint folder and last as long as that.
+    """
+    root = spark.conf.get("spark.ledgerlens.output.dir", None) or f"{ensure_checkpoint_dir(spark).rstrip('/')}/output"
+    return f"{root.rstrip('/')}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it as a table in the shared checkpoint folder and read it back.
 

@@ -3,9 +3,9 @@
 An XLSX file is a zip package of XML parts and cannot be split, so the
 parallelism comes from the number of files: each task decodes the files of
 its partition with ``zipfile`` and an incremental XML parser and emits one
-row per data row of the first sheet. Unreadable uploads (truncated packages,
-CSV text named ``.xlsx``, packages without a sheet) give no lines and a
-quarantine row with the reason instead.
+row per file with its header, and one per data row of the first sheet.
+Unreadable uploads (truncated packages, CSV text named ``.xlsx``, packages
+without a sheet) give a single row with the reason instead.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import CANONICAL_COLUMNS, PRICE_TYPE
+from ledgerlens.session import path_exists, shuffle_partitions
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -34,7 +35,8 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 DECODED_SCHEMA = ("FILE_NAME string, MODIFIED_AT timestamp_ntz, ROW_NUMBER long, INVOICE_ID string, "
                   "STOCK_CODE string, DESCRIPTION string, QUANTITY_TEXT string, INVOICE_DATE timestamp_ntz, "
-                  "UNIT_PRICE_TEXT string, CUSTOMER_ID_TEXT string, COUNTRY string, ERROR string")
+                  "UNIT_PRICE_TEXT string, CUSTOMER_ID_TEXT string, COUNTRY string, ERROR string, "
+                  "HEADER array<string>")
 
 
 def _col_index(letters: str) -> int:
@@ -110,11 +112,12 @@ def _number_text(v: float) -> str:
     return repr(v)
 
 
-def decode_workbook(content: bytes) -> list[list]:
-    """Rows of the first sheet after the header: eight typed or textual cells each.
+def decode_workbook(content: bytes) -> tuple[list[str | None], list[list]]:
+    """The header of the first sheet, and its other rows: eight typed or textual cells each.
 
     Text columns get text (numbers as their integer digits), the date column a
-    timestamp, number columns the cell text; later columns are ignored.
+    timestamp, number columns the cell text; later columns are ignored. The header
+    has the text of all its cells up to the last that is not empty.
     Raises on an unreadable package.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -122,6 +125,7 @@ def decode_workbook(content: bytes) -> list[list]:
     dates = _date_styles(zf)
     sheet = zf.read(_first_sheet_path(zf))
     rows: list[list] = []
+    header: list[str | None] = []
     for _, el in ET.iterparse(io.BytesIO(sheet)):
         if el.tag != f"{_NS_MAIN}row":
             continue
@@ -131,7 +135,7 @@ def decode_workbook(content: bytes) -> list[list]:
             # A cell without a reference follows the one before it.
             m = _CELL_REF.match(c.get("r") or "")
             idx = _col_index(m.group(1)) if m else idx + 1
-            if idx > 7:
+            if idx > 7 and rows:
                 continue
             kind = c.get("t", "n")
             v = c.find(f"{_NS_MAIN}v")
@@ -154,6 +158,8 @@ def decode_workbook(content: bytes) -> list[list]:
                     num = None
                 if num is None:
                     value = v.text
+                elif not rows:
+                    value = _number_text(num)
                 elif idx == 4 or int(c.get("s", "0")) in dates:
                     value = _serial_to_timestamp(num) if idx == 4 else _number_text(num)
                 elif idx in _TEXT_COLUMNS:
@@ -162,7 +168,11 @@ def decode_workbook(content: bytes) -> list[list]:
                     value = v.text
             if value is not None and value != "":
                 any_value = True
-            cells[idx] = value if value != "" else None
+            if not rows and value:
+                header += [None] * (idx + 1 - len(header))
+                header[idx] = value
+            if idx <= 7:
+                cells[idx] = value if value != "" else None
         rows.append((int(el.get("r", len(rows) + 1)), cells, any_value))
         el.clear()
     out = []
@@ -170,7 +180,7 @@ def decode_workbook(content: bytes) -> list[list]:
         if i == 0 or not any_value:
             continue
         out.append([rnum, *cells])
-    return out
+    return header, out
 
 
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, OverflowError,
@@ -178,37 +188,66 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexErro
 """What damaged, encrypted or foreign files raise while they are decoded."""
 
 
+PACKAGE_START = b"PK\x03\x04"
+
+
 def decode_files(batches: Iterable[pd.DataFrame]):
-    """``mapInPandas`` kernel: one output row per data row, or one error row per bad file."""
+    """``mapInPandas`` kernel: per file, a row with its header and one for each data row, or one error row."""
     cols = ["FILE_NAME", "MODIFIED_AT", "ROW_NUMBER", "INVOICE_ID", "STOCK_CODE", "DESCRIPTION", "QUANTITY_TEXT",
-            "INVOICE_DATE", "UNIT_PRICE_TEXT", "CUSTOMER_ID_TEXT", "COUNTRY", "ERROR"]
+            "INVOICE_DATE", "UNIT_PRICE_TEXT", "CUSTOMER_ID_TEXT", "COUNTRY", "ERROR", "HEADER"]
     for pdf in batches:
-        out = []
         for name, modified, content in zip(pdf["file_name"], pdf["modified_at"], pdf["content"]):
+            content = bytes(content or b"")
             try:
-                rows = decode_workbook(bytes(content))
-            except UNREADABLE as exc:
-                out.append([name, modified, None, None, None, None, None, None, None, None, None,
-                            f"{type(exc).__name__}: {exc}"])
+                header, rows = decode_workbook(content)
+            except UNREADABLE:
+                reason = "damaged" if content.startswith(PACKAGE_START) else "not_a_workbook"
+                yield pd.DataFrame([[name, modified, *[None] * 9, reason, None]], columns=cols)
                 continue
+            out = [[name, modified, *[None] * 10, header]]
             for r in rows:
                 cells = r[1:]
                 date = cells[4] if isinstance(cells[4], dt.datetime) else None
                 out.append([name, modified, r[0], cells[0], cells[1], cells[2],
                             None if cells[3] is None else str(cells[3]), date,
                             None if cells[5] is None else str(cells[5]),
-                            None if cells[6] is None else str(cells[6]), cells[7], None])
-        yield pd.DataFrame(out, columns=cols)
+                            None if cells[6] is None else str(cells[6]), cells[7], None, None])
+            yield pd.DataFrame(out, columns=cols)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decoded rows and error rows of a table of uploads ``(file_name, modified_at, content)``."""
-    return files.select("file_name", "modified_at", "content").mapInPandas(decode_files, DECODED_SCHEMA)
+    tasks = shuffle_partitions(files.sparkSession)
+    return files.select("file_name", "modified_at", "content").repartition(tasks, "file_name").mapInPandas(
+        decode_files, DECODED_SCHEMA)
+
+
+def add_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """Decode the uploads that the table at ``folder`` does not hold yet, add them to it, and return all of it.
+
+    An upload is known by its name and its time. One append adds all of a run's rows, so
+    a run that fails adds nothing and the next one decodes the same files again.
+    """
+    spark = files.sparkSession
+    new = files
+    if path_exists(spark, folder):
+        known = spark.read.schema(DECODED_SCHEMA).parquet(folder)
+        new = files.join(known.select(F.col("FILE_NAME").alias("file_name"), F.col("MODIFIED_AT").alias("modified_at")),
+                         ["file_name", "modified_at"], "left_anti")
+    if new is files or not new.select("file_name").isEmpty():
+        decode_workbooks(new).write.mode("append").parquet(folder)
+    return spark.read.schema(DECODED_SCHEMA).parquet(folder)
+
+
+def upload_report(decoded: DataFrame) -> DataFrame:
+    """``FILE_NAME, MODIFIED_AT, ROW_COUNT, COLUMN_NAMES`` of every readable upload."""
+    return decoded.where("ERROR is null").groupBy("FILE_NAME", "MODIFIED_AT").agg(
+        F.count("ROW_NUMBER").alias("ROW_COUNT"), F.first("HEADER", ignorenulls=True).alias("COLUMN_NAMES"))
 
 
 def workbook_lines(decoded: DataFrame) -> DataFrame:
     """Canonical lines (with ``FILE_NAME``) from decoded rows of readable files."""
-    ok = decoded.where(F.col("ERROR").isNull())
+    ok = decoded.where("ROW_NUMBER is not null")
     qty = F.col("QUANTITY_TEXT").try_cast("double")
     cust = F.col("CUSTOMER_ID_TEXT").try_cast("double")
     price = F.col("UNIT_PRICE_TEXT").try_cast("double")

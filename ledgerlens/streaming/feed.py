@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import cleaning, rfm
 from ledgerlens.schema import CANONICAL_COLUMNS, SERVICE_CODES
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, path_exists
 from ledgerlens.sources.line_feed import FEED_SCHEMA, feed_quarantine, parse_feed
 
 BUCKETS = 32
@@ -78,13 +78,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.coalesce(F.col("CUSTOMER_ID"), F.lit(-1))), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _null_safe_key(left: DataFrame, right: DataFrame):
     return [left[c].eqNullSafe(right[c]) for c in CANONICAL_COLUMNS]
 
@@ -115,7 +108,7 @@ def process_batch(paths: FeedPaths, buckets: int = BUCKETS):
         distinct = valid.dropDuplicates().withColumn("bucket", _bucket(buckets))
         # Batches without a new line leave no file to take a schema from.
         stored_schema = T.StructType([*distinct.schema.fields, T.StructField("epoch", T.LongType())])
-        if _exists(spark, paths.lines):
+        if path_exists(spark, paths.lines):
             stored = spark.read.schema(stored_schema).parquet(paths.lines).where(F.col("epoch") != epoch_id).drop("epoch")
             new = distinct.join(stored, [*_null_safe_key(distinct, stored), distinct["bucket"] == stored["bucket"]],
                                 "left_anti")
