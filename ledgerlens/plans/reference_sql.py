@@ -374,7 +374,31 @@ SELECT count(*) AS stock_codes, count(*) FILTER (WHERE d > 1) AS codes_with_mult
             (SELECT CAST(sum(TOTAL_PRICE) AS DOUBLE) FROM purchases), 2)), 1) FROM top) AS top_n_revenue_pct
 FROM per"""
 
+COHORT_RETENTION_SQL = f"""WITH {BASE_CTES},
+known AS (SELECT *, CAST(year(INVOICE_DATE) * 12 + month(INVOICE_DATE) - 1 AS INTEGER) AS m
+          FROM clean WHERE CUSTOMER_ID IS NOT NULL),
+firsts AS (SELECT CUSTOMER_ID, min(m) AS c FROM known WHERE NOT IS_CANCELLATION GROUP BY 1),
+sizes AS (SELECT c, count(*) AS n FROM firsts GROUP BY 1),
+months AS (SELECT c, n, unnest(range(c, (SELECT max(m) + 1 FROM known WHERE NOT IS_CANCELLATION))) AS m FROM sizes),
+cells AS (SELECT c, m, count(DISTINCT CUSTOMER_ID) FILTER (WHERE NOT IS_CANCELLATION) AS a, sum(TOTAL_PRICE) AS r
+          FROM known JOIN firsts USING (CUSTOMER_ID) GROUP BY 1, 2)
+SELECT printf('%04d-%02d', c // 12, c % 12 + 1) AS COHORT, CAST(m - c AS INTEGER) AS MONTHS_SINCE, n AS COHORT_SIZE,
+       coalesce(a, 0) AS ACTIVE_CUSTOMERS, round_even(100.0 * coalesce(a, 0) / n, 1) AS RETENTION_PCT,
+       coalesce(CAST(round_even(r, 2) AS DOUBLE), 0) AS NET_REVENUE
+FROM months LEFT JOIN cells USING (c, m)"""
+
+MATCH_REFUNDS_SQL = f"""WITH {BASE_CTES},
+returned AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM cancellations)
+SELECT r.INVOICE_ID, r.STOCK_CODE, r.DESCRIPTION, r.QUANTITY, r.INVOICE_DATE, r.UNIT_PRICE, r.CUSTOMER_ID, r.COUNTRY,
+       r.TOTAL_PRICE, p.INVOICE_ID AS PURCHASE_INVOICE_ID, p.INVOICE_DATE AS PURCHASE_DATE,
+       CAST(floor(epoch(r.INVOICE_DATE - p.INVOICE_DATE) / 86400) AS BIGINT) AS DAYS_TO_REFUND
+FROM returned r LEFT JOIN purchases p ON p.CUSTOMER_ID = r.CUSTOMER_ID AND p.STOCK_CODE = r.STOCK_CODE
+     AND p.INVOICE_DATE <= r.INVOICE_DATE AND p.QUANTITY >= abs(r.QUANTITY)
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY p.INVOICE_DATE DESC NULLS LAST, p.INVOICE_ID DESC NULLS LAST) = 1"""
+
 QUERIES = {
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "match_refunds": MATCH_REFUNDS_SQL,
     "rename_columns": RENAME_COLUMNS_SQL,
     "missing_values": MISSING_VALUES_SQL,
     "drop_duplicates": DROP_DUPLICATES_SQL,

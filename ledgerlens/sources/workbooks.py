@@ -264,12 +264,4 @@ def quarantine(decoded: DataFrame) -> DataFrame:
                                                              F.col("ERROR").alias("REASON"))
 
 
-def ingest_workbooks(files: DataFrame, manifest: DataFrame | None = None):
-    """Decode uploads not yet in ``manifest`` (``file_name, modified_at``); returns lines, quarantine and new manifest rows."""
-    todo = files if manifest is None else files.join(
-        manifest.select("file_name", "modified_at"), ["file_name", "modified_at"], "left_anti")
-    decoded = decode_workbooks(todo)
-    return workbook_lines(decoded), quarantine(decoded), todo.select("file_name", "modified_at")
-
-
 LINE_COLUMNS = ["FILE_NAME", *CANONICAL_COLUMNS]

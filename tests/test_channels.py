@@ -59,7 +59,7 @@ def make_xlsx(rows: list[list]) -> bytes:
     return buf.getvalue()
 
 
-def test_workbook_round_trip_and_quarantine(spark):
+def test_workbook_round_trip_and_quarantine(spark, scratch_dir):
     good = make_xlsx([
         ["Inv", "Code", "Desc", "Qty", "When", "Price", "Account", "Market", "Extra"],
         [536365, 23843, "MUG  ", 6, 45000.5, 2.55, 17850, "United Kingdom", "ignored"],
@@ -71,16 +71,20 @@ def test_workbook_round_trip_and_quarantine(spark):
          ("a/cut.xlsx", dt.datetime(2024, 1, 1), bytearray(good[: len(good) // 2])),
          ("a/text.xlsx", dt.datetime(2024, 1, 1), bytearray(b"InvoiceNo,StockCode\n1,2\n"))],
         "file_name string, modified_at timestamp_ntz, content binary")
-    lines, bad, done = workbooks.ingest_workbooks(files)
-    got = lines.orderBy("INVOICE_ID").collect()
+    folder = os.path.join(scratch_dir, "uploads")
+    decoded = workbooks.add_uploads(files, folder)
+    got = workbooks.workbook_lines(decoded).orderBy("INVOICE_ID").collect()
     assert [r["INVOICE_ID"] for r in got] == ["536365", "C536366"]
     first = got[0]
     assert first["STOCK_CODE"] == "23843" and first["DESCRIPTION"] == "MUG  " and first["QUANTITY"] == 6
     assert first["INVOICE_DATE"] == dt.datetime(2023, 3, 15, 12, 0) and first["UNIT_PRICE"] == Decimal("2.5500")
     assert first["CUSTOMER_ID"] == 17850 and got[1]["CUSTOMER_ID"] is None
-    assert sorted(r["FILE_NAME"] for r in bad.collect()) == ["a/cut.xlsx", "a/text.xlsx"]
-    again, _, _ = workbooks.ingest_workbooks(files, manifest=done)
-    assert again.count() == 0
+    reasons = {r["FILE_NAME"]: r["REASON"] for r in workbooks.quarantine(decoded).collect()}
+    assert reasons == {"a/cut.xlsx": "damaged", "a/text.xlsx": "not_a_workbook"}
+    report = workbooks.upload_report(decoded).first()
+    assert (report["ROW_COUNT"], report["COLUMN_NAMES"]) == (
+        2, ["Inv", "Code", "Desc", "Qty", "When", "Price", "Account", "Market", "Extra"])
+    assert workbooks.add_uploads(files, folder).count() == decoded.count()
 
 
 def test_feed_parsing_rules(spark):
