@@ -120,9 +120,9 @@ def test_dbscan_takes_large_customer_ids(spark):
     assert [r["CLUSTER"] for r in got] == [0, 0, 0]
 
 
-def brute_mean_shift(x, h):
+def brute_mean_shift(x, h, seeds=None):
     modes = {}
-    for s in x:
+    for s in x if seeds is None else seeds:
         m = s.copy()
         for _ in range(300):
             old, m = m, x[np.sqrt(((x - m) ** 2).sum(1)) <= h].mean(0)
@@ -150,6 +150,14 @@ def test_mean_shift_matches_brute_force(spark, broadcast, monkeypatch):
         assert (labels == brute_mean_shift(x, h)).all()
 
 
+def test_binned_mean_shift_matches_brute_force(spark):
+    x = blobs(7)
+    got = mean_shift.mean_shift_sweep_labels(points(spark, x).repartition(3), bandwidths=(0.8, 1.5), binned_seeds=True).toPandas()
+    for run, h in enumerate((0.8, 1.5)):
+        labels = got[got.RUN == run].sort_values("CUSTOMER_ID").CLUSTER.to_numpy()
+        assert _same_partition(labels, brute_mean_shift(x, h, np.unique(np.round(x / h) * h, axis=0)))
+
+
 def test_ward_merge_costs():
     merges = ward.finish_exact(np.array([1, 2, 3, 4]), np.ones(4), np.array([[0.0], [1.0], [4.0], [6.0]]))
     assert [m[0] for m in merges] == [0.5, 2.0, 20.25]
