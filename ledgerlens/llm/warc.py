@@ -58,11 +58,12 @@ def plan_records(pages: DataFrame, least_shared: int = LEAST_SHARED_BYTES) -> Da
 def _record(page: dict, captured_at: str) -> bytes:
     """One WARC record."""
     revisit = page["refers_to"] is not None
+    page_id = "unknown" if page["page_id"] is None else page["page_id"]
     payload = b"" if revisit else (page["html"] or "").encode()
     # Control characters, which would end the header line, are percent-encoded.
     url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", page["url"] or "")
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <urn:page:{page['page_id']}>", f"WARC-Date: {captured_at}",
+             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {captured_at}",
              *([f"WARC-Target-URI: {url}"] if url else []), f"WARC-Payload-Digest: sha1:{page['digest']}",
              f"X-Payload-Length: {page['payload_bytes']}",
              *([f"WARC-Refers-To: <urn:page:{page['refers_to']}>",
@@ -76,7 +77,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
     """Write ``pages`` (``page_id, url, html``) as ``.warc.gz``-format files into the new folder ``folder``.
 
     A null page is an empty payload and a null address leaves its header out. Repeated
-    rows with one id each give a record. Further columns are ignored.
+    rows with one id each give a record. A page without an id is a response of its own,
+    with the record id ``<urn:page:unknown>``. Further columns are ignored.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,5 +214,5 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(spark.read.parquet(table_path(tables_dir, "pages")), folder)
     page = r"^<urn:page:(-?\d+)>$"
     return read_archives(spark, folder).where("record_type != 'quarantined'").select(
-        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"))
