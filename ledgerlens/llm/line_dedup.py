@@ -30,8 +30,8 @@ def _lines(text: Column) -> Column:
 def line_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, position, h1, h2`` of each window of ``width`` consecutive lines that have text.
 
-    ``position`` counts from 0 over the lines with text. White space around a line
-    does not count.
+    ``position`` counts from 0 over the lines with text. Spaces around a line do
+    not count.
     """
     lines = F.filter(F.transform(_lines(F.col("text")), lambda x: F.trim(x)), lambda x: x != "")
     hashed = docs.select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("a"),

@@ -76,7 +76,7 @@ def signatures(texts: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n_te
         some = waiting[texts]
         text, shingle, count = texts[some], shingles[some], counts[some]
         while len(text):
-            _points(out, text, mix(shingle + _STEP * np.uint64(level)), count, low, high, horizon, size)
+            _points(out, text, mix(shingle + _STEP * np.full(1, level, np.uint64)), count, low, high, horizon, size)
             low, high, level = high, 2 * high, level + 1
             more = count > low
             text, shingle, count = text[more], shingle[more], count[more]
@@ -276,9 +276,18 @@ def _late_links(groups: DataFrame, labels: DataFrame, docs: DataFrame, least: fl
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with only the first document, by id, of each class of near-duplicates; rows without an id stay."""
-    extra = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with only the first document, by id, of each class of near-duplicates.
+
+    Of rows that repeat both id and text, one stays. All rows without an id stay.
+    """
+    classes = materialize(near_duplicate_classes(docs, similarity))
+    kept = docs.join(classes.where("doc_id != class_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    again = materialize(classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1")
+                        .select("doc_id"))
+    if not again.isEmpty():
+        kept = kept.join(again, "doc_id", "left_anti").unionByName(
+            kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
 
 
 def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

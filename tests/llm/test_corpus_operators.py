@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules
 from ledgerlens.llm import substring_dedup, token_counts, toxicity, warc
@@ -167,6 +168,26 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
             (len(good + bad), len(good + bad + good), False), (len(good + bad + good), len(good + bad + good) + 4, True)]
 
 
+def test_rows_without_ids_repeated_rows_and_clashing_columns(spark, scratch_dir):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text + " end"), (3, "own words"), (3, "own words"), (3, "other"), (None, text), (None, None)]
+    taken = ["text_id", "label", "bands", "items", "score", "n", "key", "row", "a", "b", "start", "offset", "lines_removed"]
+    docs = spark.createDataFrame([(*r, *taken) for r in rows], "doc_id long, text string, " + ", ".join(f"{c} string" for c in taken))
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, text), (1, text), (3, "other"), (3, "own words")]
+    removed = substring_dedup.remove_repeated_passages(docs, log2_cells=16)
+    assert removed.count() == len(rows)
+    benchmark = spark.createDataFrame([("x", text), (None, "own words")], "item_id string, text string")
+    assert decontamination.find_overlaps(docs, benchmark).where("size(items) > 0").count() == 6
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat("text", 9).alias("html"))
+    pages.write.parquet(os.path.join(scratch_dir, "tables", "pages.parquet"))
+    found = warc.archived_pages(spark, os.path.join(scratch_dir, "tables")).collect()
+    assert Counter((r.page_id, r.record_type) for r in found) == {
+        (1, "response"): 2, (2, "response"): 1, (3, "response"): 3, (None, "response"): 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.remove_repeated_passages(docs, log2_cells=16).count() == 0
