@@ -95,11 +95,9 @@ def brute_dbscan(x, eps, m):
     return np.where(lab < 0, -1, np.searchsorted(found, lab))
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_dbscan_matches_brute_force(spark, broadcast, monkeypatch):
-    if not broadcast:
-        monkeypatch.setattr(neighbors, "BROADCAST_TARGETS", 0)
-        monkeypatch.setattr(neighbors, "CHUNK", 16)
+@pytest.mark.parametrize("chunk", [neighbors.CHUNK, 16])
+def test_dbscan_matches_brute_force(spark, chunk, monkeypatch):
+    monkeypatch.setattr(neighbors, "CHUNK", chunk)
     x = blobs(3)
     got = dbscan.dbscan_sweep_labels(points(spark, x), eps_values=(0.25, 0.4), min_samples_values=(4, 12)).toPandas()
     for run, e, m in dbscan.dbscan_runs((0.25, 0.4), (4, 12)):
@@ -142,7 +140,6 @@ def brute_mean_shift(x, h, seeds=None):
 def test_mean_shift_matches_brute_force(spark, broadcast, monkeypatch):
     if not broadcast:
         monkeypatch.setattr(mean_shift, "BROADCAST_LIMIT", 0)
-        monkeypatch.setattr(neighbors, "BROADCAST_TARGETS", 0)
     x = blobs(4)[::2]
     got = mean_shift.mean_shift_sweep_labels(points(spark, x), bandwidths=(1.0, 1.5)).toPandas()
     for run, h in enumerate((1.0, 1.5)):
