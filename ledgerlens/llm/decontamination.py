@@ -10,8 +10,9 @@ runs of known words that are long enough. Documents are read once and never
 shuffled.
 
 Test items are a small stated set. They are read in blocks of at most
-``BLOCK_WORDS`` words, which bounds what the driver holds and broadcasts. Each
-block gets its own pass over the documents.
+``BLOCK_WORDS`` words, which bounds what the driver holds and a task loads. Each
+block gets its own pass over the unchanged documents. What all passes hit is put
+together before anything is cut, so the size of the blocks never changes a result.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.words import ALPHANUMERIC, Words, slices, split_words
-from ledgerlens.session import table_path
+from ledgerlens.session import materialize, table_path
 
 WIDTH = 10
 BLOCK_WORDS = 1_000_000
@@ -181,20 +184,14 @@ def _overlaps(column: pa.Array, matcher: Matcher) -> tuple[Words, dict[int, tupl
     return words, found
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
-                  block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id, n_words, hit_words, items``: positions of the hit words and ids of the items, both sorted.
+def _search(texts: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """``key, n_words, hit_words, items`` for each row of ``texts`` (``key`` of any type, ``text``).
 
-    ``docs`` has ``doc_id`` (bigint) and ``text``; further columns are ignored. Null
-    and empty texts have no words and no hits; items without words never occur.
-    Every row of ``docs`` gives one row; with several blocks of test items, rows of
-    one id are taken for one document.
+    With several blocks, rows with the same key are taken for one.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    kind = "doc_id long, n_words long, hit_words array<int>, items array<string>"
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())),
-                        ("items", pa.list_(pa.string()))])
+    kind = T.StructType([T.StructField("key", texts.schema["key"].dataType), T.StructField("n_words", T.LongType()),
+                         T.StructField("hit_words", T.ArrayType(T.IntegerType())),
+                         T.StructField("items", T.ArrayType(T.StringType()))])
 
     def scan(shared):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,23 +202,41 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
                     for text, (hit, ids) in found.items():
                         hits[text], items[text] = np.flatnonzero(hit).astype(np.int32), sorted(ids)
                     yield pa.RecordBatch.from_arrays([
-                        some.column("doc_id"), pa.array(words.counts.astype(np.int64)),
-                        pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))], schema=schema)
+                        some.column("key"), pa.array(words.counts.astype(np.int64)),
+                        pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
+                        names=kind.names)
         return run
 
-    passes = [docs.mapInArrow(scan(spark.sparkContext.broadcast(m)), kind)
-              for m in matchers(benchmark, width, block_words)]
-    if len(passes) == 1:
-        return passes[0]
-    every = passes[0]
-    for one in passes[1:]:
+    every, *more = [texts.select("key", "text").mapInArrow(scan(block), kind) for block in blocks]
+    if not more:
+        return every
+    for one in more:
         every = every.unionByName(one)
-    return every.groupBy("doc_id").agg(
+    return every.groupBy("key").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
+def _number_rows(docs: DataFrame) -> DataFrame:
+    """``row, doc``: the rows of ``docs`` as structs, stored with a key of their own."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id, n_words, hit_words, items``: positions of the hit words and ids of the items, both sorted.
+
+    ``docs`` has ``doc_id`` (bigint) and ``text``; further columns are ignored. Null
+    and empty texts have no words and no hits; items without words never occur.
+    Every row of ``docs`` gives one row; with several blocks of test items, rows of
+    one id are taken for one document.
+    """
+    blocks = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, width, block_words)]
+    found = _search(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), blocks)
+    return found.withColumnRenamed("key", "doc_id")
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, most_covered: float = MOST_COVERED,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without passages of test items, all columns kept.
@@ -230,29 +245,46 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, mos
     document of whose words more than ``most_covered`` are hit is dropped. Other
     rows, also those with null or empty text, stay as they are.
     """
-    spark = docs.sparkSession
     at = docs.columns.index("text")
-
-    def scan(shared):
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for some in slices(batch, at):
-                    words, found = _overlaps(some.column(at), shared.value)
-                    if found:
-                        texts, keep = some.column(at).to_pylist(), np.ones(some.num_rows, bool)
-                        for text, (hit, _) in found.items():
-                            keep[text] = hit.mean() <= most_covered
-                            begins = words.starts[words.first[text]: words.first[text + 1]]
-                            texts[text] = _without(texts[text].encode(), begins - words.starts[words.first[text]], hit)
-                        columns = some.columns
-                        columns[at] = pa.array(texts, some.column(at).type)
-                        some = pa.RecordBatch.from_arrays(columns, schema=some.schema).filter(pa.array(keep))
-                    yield some
-        return run
-
-    for matcher in matchers(benchmark, width, block_words):
-        docs = docs.mapInArrow(scan(spark.sparkContext.broadcast(matcher)), docs.schema)
-    return docs
+    blocks = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, width, block_words)]
+
+    def search_and_cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, at):
+                words, found = _overlaps(some.column(at), blocks[0].value)
+                yield _cut(some, at, words, {text: hit for text, (hit, _) in found.items()}, most_covered)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([*batch.column("doc").flatten(), batch.column("hit_words")],
+                                              names=[*names, "hit_words"])
+            for some in slices(rows, at):
+                words, hits = split_words(some.column(at), ALPHANUMERIC), {}
+                for text, places in enumerate(some.column(len(names))):
+                    if places.is_valid:
+                        hits[text] = np.zeros(words.counts[text], bool)
+                        hits[text][places.values.to_numpy()] = True
+                yield _cut(some.select(range(len(names))), at, words, hits, most_covered)
+
+    if len(blocks) == 1:
+        return docs.mapInArrow(search_and_cut, docs.schema)
+    names, rows = docs.columns, _number_rows(docs)
+    hits = _search(rows.select(F.col("row").alias("key"), "doc.text"), blocks).where(F.size("hit_words") > 0)
+    return rows.join(hits, F.col("row") == F.col("key"), "left").select("doc", "hit_words").mapInArrow(cut, docs.schema)
+
+
+def _cut(some: pa.RecordBatch, at: int, words: Words, hits: dict[int, np.ndarray], most_covered: float) -> pa.RecordBatch:
+    """Rows without the hit words of their texts (column ``at``), and without the rows that are mostly hit."""
+    if not hits:
+        return some
+    texts, keep = some.column(at).to_pylist(), np.ones(some.num_rows, bool)
+    for text, hit in hits.items():
+        keep[text] = hit.mean() <= most_covered
+        begins = words.starts[words.first[text]: words.first[text + 1]]
+        texts[text] = _without(texts[text].encode(), begins - words.starts[words.first[text]], hit)
+    columns = some.columns
+    columns[at] = pa.array(texts, some.column(at).type)
+    return pa.RecordBatch.from_arrays(columns, schema=some.schema).filter(pa.array(keep))
 
 
 def _without(text: bytes, begins: np.ndarray, hit: np.ndarray) -> str:

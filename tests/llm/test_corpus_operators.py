@@ -94,6 +94,21 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: "x, y z a b c", 1: "a b", 2: " ".join(item[:9]), 3: None}
 
 
+def test_blocks_of_benchmark_items_do_not_change_what_is_cut(spark):
+    long, other = [f"q{k}" for k in range(30)], [f"z{k}" for k in range(60)]
+    benchmark = spark.createDataFrame([("middle", " ".join(long[9:21])), ("long", " ".join(long)), ("other", " ".join(other))],
+                                      "item_id string, text string").coalesce(1)
+    rest = [f"own{k}" for k in range(50)]
+    texts = [" ".join([*rest, *long]), " ".join([*other, *long, *rest[:10]]), None, "", " ".join(rest)]
+    docs = corpus(spark, texts).union(spark.createDataFrame([(None, texts[0], "own"), (0, texts[0], "own")], SCHEMA))
+    left = " ".join(rest)
+    for block in (1000, 20):
+        kept = decontamination.decontaminate(docs, benchmark, block_words=block)
+        assert kept.columns == docs.columns
+        assert Counter((r.doc_id, r.text and r.text.strip(), r.n_words) for r in kept.collect()) == Counter(
+            [(0, left, "own"), (0, left, "own"), (None, left, "own"), (2, None, "own"), (3, "", "own"), (4, left, "own")])
+
+
 def test_packing_gives_every_id_once(spark, texts):
     from tokenizers import Tokenizer
 
