@@ -5,13 +5,14 @@ page is stored once; the other pages become ``revisit`` records that refer to it
 Every record is a gzip member of its own, as archive readers expect, and tasks write
 their files through Spark, so a lost executor leaves no half-written archive.
 
-The reader takes whole files and checks each record's lengths and payload digest.
+The reader takes whole files and checks each record's lengths and SHA-1 digests.
 After a failed check it searches for the next gzip member or version line that can be
 read, goes on there, and reports the bytes in between.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -33,6 +34,8 @@ INFLATED_BYTES = 4096
 
 MEMBER_START = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
+HTTP_HEADERS_END = re.compile(rb"\r?\n\r?\n")
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 """Stands between records where the file writer needs a separator; readers skip it."""
 
@@ -92,8 +95,39 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
         "lineSep", EMPTY_MEMBER).text(folder)
 
 
+def _has_digest(label: str, content: bytes) -> bool:
+    """Whether ``label`` is the SHA-1 digest of ``content``, in hex or base32; digests of other kinds are not checked."""
+    kind, _, value = label.partition(":")
+    digest = hashlib.sha1(content).digest() if kind.lower() == "sha1" else b""
+    return not digest or value.upper() in (digest.hex().upper(), base64.b32encode(digest).decode())
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """Content of an HTTP body in chunked transfer coding; a body in another form has none."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            break
+        parts.append(body[size.end(): at])
+        at += 2
+    return b"".join(parts)
+
+
+def _has_payload_digest(label: str, headers: dict[str, str], block: bytes) -> bool:
+    """Whether ``label`` is the digest of a record's payload: the HTTP body if the block is an HTTP message.
+
+    Crawlers take the digest of a chunked body either as it was sent or joined.
+    """
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return _has_digest(label, block)
+    end = HTTP_HEADERS_END.search(block)
+    body = block[end.end():] if end else b""
+    return _has_digest(label, body) or (CHUNK_SIZE.match(body) is not None and _has_digest(label, _join_chunks(body)))
+
+
 def parse_record(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, payload and end of the record at ``start``; None if it fails a check."""
+    """Headers, block and end of the record at ``start``; None if it fails a check."""
     if not VERSION_LINE.match(data, start):
         return None
     head = data.find(b"\r\n\r\n", start)
@@ -109,14 +143,15 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, in
     if not re.fullmatch(r"\d+", length):
         return None
     end = head + 4 + int(length)
-    payload = data[head + 4: end]
+    block = data[head + 4: end]
     if data[end: end + 4] != b"\r\n\r\n":
         return None
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") == "response" and digest.startswith("sha1:") \
-            and digest[5:].lower() != hashlib.sha1(payload).hexdigest():
+    if not _has_digest(headers.get("warc-block-digest", ""), block):
+        return None
+    if headers.get("warc-type") == "response" \
+            and not _has_payload_digest(headers.get("warc-payload-digest", ""), headers, block):
         return None
-    return headers, payload, end + 4
+    return headers, block, end + 4
 
 
 def inflate(data: bytes, start: int) -> tuple[bytes, int] | None:
@@ -170,7 +205,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: ``file``, ``start`` and ``end`` (bytes), ``record_type``, ``record_id``,
     ``url``, ``refers_to``, ``payload_digest``, ``payload_bytes`` (of the full payload,
-    also for revisits) and ``payload``. A gap has ``record_type`` ``quarantined`` and
+    also for revisits) and ``payload``, which for HTTP messages includes their headers. A gap has ``record_type`` ``quarantined`` and
     nulls for what is unknown. An empty file has no rows. A file is read whole by one task.
     """
     schema = pa.schema([("file", pa.string()), ("start", pa.int64()), ("end", pa.int64()),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -183,6 +185,28 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
             (len(good + bad), len(good + bad + good), False), (len(good + bad + good), len(good + bad + good) + 4, True)]
 
 
+def test_archives_of_crawlers_keep_their_records():
+    # Records in the form that crawlers write, made up for the test.
+    def record(body, digested, encode, block_digest=None):
+        block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+        return (f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\n"
+                f"WARC-Payload-Digest: sha1:{encode(digested)}\r\nWARC-Block-Digest: sha1:{encode(block_digest or block)}\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    def base32(content):
+        return base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+    def base16(content):
+        return hashlib.sha1(content).hexdigest()
+
+    chunked = b"3\r\nabc\r\n2;x=y\r\nde\r\n0\r\n\r\n"
+    for encode in (base32, base16):
+        for body, digested in ((b"abc", b"abc"), (b"", b""), (chunked, chunked), (chunked, b"abcde")):
+            assert warc.parse_record(record(body, digested, encode))[1].endswith(b"\r\n\r\n" + body)
+        assert warc.parse_record(record(b"abc", b"abd", encode)) is None
+        assert warc.parse_record(record(b"abc", b"abc", encode, b"other")) is None
+
+
 def test_rows_without_ids_repeated_rows_and_clashing_columns(spark, scratch_dir):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text), (1, text), (2, text + " end"), (3, "own words"), (3, "own words"), (3, "other"), (None, text), (None, None)]
