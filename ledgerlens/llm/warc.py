@@ -166,24 +166,39 @@ def inflate(data: bytes, start: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
 
 
+def _records(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes]]:
+    """Headers and block of each record in the content of a gzip member; headers are None for a gap between sound ones."""
+    at = lost = 0
+    while at < len(content):
+        if record := parse_record(content, at):
+            if lost < at:
+                yield None, b""
+            yield record[:2]
+            at = lost = record[2]
+        else:
+            line = VERSION_LINE.search(content, at + 1)
+            at = line.start() if line else len(content)
+    if lost < at:
+        yield None, b""
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Start, end, headers and payload of each record of an archive, in order.
 
     Works on gzip members and on plain records. Headers are None for a stretch of bytes
     that holds no sound record; such stretches are as short as the next sound record allows.
+    All records and gaps inside one gzip member have the start and end of that member.
     """
     at = lost = 0
     while at < len(data):
         found, end = [], at
         if data.startswith(MEMBER_START, at):
-            member = inflate(data, at)
-            if member is not None:
-                (content, end), inner = member, 0
-                while inner < len(content) and (record := parse_record(content, inner)):
-                    found.append(record[:2])
-                    inner = record[2]
-                if inner < len(content):
-                    found, end = [], at
+            if member := inflate(data, at):
+                content, end = member
+                found = list(_records(content))
+                if found == [(None, b"")]:
+                    at = end
+                    continue
         elif record := parse_record(data, at):
             found, end = [record[:2]], record[2]
         if end > at:

@@ -185,6 +185,17 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
             (len(good + bad), len(good + bad + good), False), (len(good + bad + good), len(good + bad + good) + 4, True)]
 
 
+def test_a_damaged_record_costs_no_other_record_of_its_gzip_member():
+    # Deliberately damaged archives, made up for the test.
+    good = [b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\n%d\r\n\r\n" % k for k in range(3)]
+    bad = good[0].replace(b": 1", b": 9")
+    for parts, expected in (([good[0], bad, good[1], bad, bad, good[2]], [b"0", None, b"1", None, b"2"]),
+                            ([bad, good[1], b"rest"], [None, b"1", None]), ([bad, b"rest"], [None])):
+        member = gzip.compress(b"".join(parts), mtime=0)
+        assert [(a, b, None if h is None else block) for a, b, h, block in warc.salvage(member)] == [
+            (0, len(member), block) for block in expected]
+
+
 def test_archives_of_crawlers_keep_their_records():
     # Records in the form that crawlers write, made up for the test.
     def record(body, digested, encode, block_digest=None):
