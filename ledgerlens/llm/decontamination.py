@@ -229,12 +229,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; further columns are ignored. Null
     and empty texts have no words and no hits; items without words never occur.
-    Every row of ``docs`` gives one row; with several blocks of test items, rows of
-    one id are taken for one document.
+    Every row of ``docs`` gives one row, also rows without an id or with the same one.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, width, block_words)]
-    found = _search(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), blocks)
-    return found.withColumnRenamed("key", "doc_id")
+    if len(blocks) == 1:
+        return _search(docs.withColumnRenamed("doc_id", "key"), blocks).withColumnRenamed("key", "doc_id")
+    rows = _number_rows(docs).select(F.struct("row", "doc.doc_id").alias("key"), "doc.text")
+    return _search(rows, blocks).select("key.doc_id", "n_words", "hit_words", "items")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, most_covered: float = MOST_COVERED,

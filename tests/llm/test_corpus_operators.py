@@ -230,7 +230,10 @@ def test_rows_without_ids_repeated_rows_and_clashing_columns(spark, scratch_dir)
     removed = substring_dedup.remove_repeated_passages(docs, log2_cells=16)
     assert removed.count() == len(rows)
     benchmark = spark.createDataFrame([("x", text), (None, "own words")], "item_id string, text string")
-    assert decontamination.find_overlaps(docs, benchmark).where("size(items) > 0").count() == 6
+    for block in (1000, 1):
+        overlaps = decontamination.find_overlaps(docs, benchmark, block_words=block).collect()
+        assert Counter((r.doc_id, len(r.hit_words)) for r in overlaps) == {
+            (1, 60): 2, (2, 60): 1, (3, 2): 2, (3, 0): 1, (None, 60): 1, (None, 0): 1}
     pages = docs.select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat("text", 9).alias("html"))
     pages.write.parquet(os.path.join(scratch_dir, "tables", "pages.parquet"))
     found = warc.archived_pages(spark, os.path.join(scratch_dir, "tables")).collect()
