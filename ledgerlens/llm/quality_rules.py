@@ -125,12 +125,17 @@ def rejected_by(rules: dict[str, Column], order: list[str]) -> Column:
     return cascade.otherwise(F.lit(None).cast("string"))
 
 
-def filter_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` that pass the standard rules, unchanged; null and empty texts have too few words."""
+def text_rules() -> dict[str, Column]:
+    """The standard rules as expressions on the column ``text``, with all the work that each one takes."""
     text = F.col("text")
     words = split_words(text)
-    rules = standard_rules(F.size(words), F.length(F.array_join(words, "")), count_symbols(text),
-                           count_repeated_lines(text), count_repeated_words(words), text)
+    return standard_rules(F.size(words), F.length(F.array_join(words, "")), count_symbols(text),
+                          count_repeated_lines(text), count_repeated_words(words), text)
+
+
+def filter_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that pass the standard rules, unchanged; null and empty texts have too few words."""
+    rules = text_rules()
     order = order_rules(materialize(docs.limit(sample_rows)), rules)
     return docs.where(rejected_by(rules, order).isNull())
 
@@ -144,7 +149,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = text_counts(docs)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rules = standard_rules(*[F.col(n) for n in names], F.col("text"))
-    order = order_rules(materialize(text_counts(docs.limit(SAMPLE_ROWS))), rules)
+    order = order_rules(materialize(docs.select("text").limit(SAMPLE_ROWS)), text_rules())
     return counted.select("doc_id", *names, (rules["few_words"] | rules["repeated_words"]).alias("base_failed"),
                           rejected_by(rules, order).alias("rejected_by")) \
         .withColumn("kept", F.col("rejected_by").isNull())

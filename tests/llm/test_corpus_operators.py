@@ -151,6 +151,16 @@ def test_quality_counts(spark, texts):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
 
 
+def test_quality_rules_are_timed_on_texts(spark, texts, scratch_dir, monkeypatch):
+    corpus(spark, texts).write.parquet(os.path.join(scratch_dir, "rules", "documents.parquet"))
+    timed, order_rules = [], quality_rules.order_rules
+    monkeypatch.setattr(quality_rules, "order_rules", lambda sample, rules: timed.append(sample.columns) or order_rules(sample, rules))
+    found = quality_rules.quality_rules(spark, os.path.join(scratch_dir, "rules"))
+    assert timed == [["text"]]
+    kept = quality_rules.filter_documents(corpus(spark, texts))
+    assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in kept.collect()}
+
+
 def test_classifiers_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
