@@ -13,7 +13,6 @@ repeats only its own tasks, with the same order and ids.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterable, Iterator
 
@@ -24,43 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.encodings import VOCABULARY, encode_with_special, load_encoding
 from ledgerlens.llm.words import slices
 from ledgerlens.session import materialize, table_path
 
 LENGTH = 1024
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.json"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""How byte-level BPE vocabularies of this family divide a text before merging."""
-
-
-def byte_alphabet() -> dict[str, int]:
-    """The printable characters that stand for the 256 bytes in byte-level BPE vocabulary files.
-
-    Printable Latin-1 characters stand for themselves; the other bytes, in order,
-    take the characters from U+0100 on.
-    """
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
-def load_encoding(definition: bytes) -> tiktoken.Encoding:
-    """Encoder of a byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
-
-    Merge order must follow the ids, as it does in files that were trained in the
-    usual way; the encoder then gives the same ids in a fraction of the time.
-    """
-    content = json.loads(definition)
-    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-    alphabet = byte_alphabet()
-    ranks = {bytes(alphabet[c] for c in token): k for token, k in content["model"]["vocab"].items()
-             if token not in special}
-    merged = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
-    order = [content["model"]["vocab"]["".join(pair)] for pair in merged]
-    if order != sorted(order):
-        raise ValueError("this vocabulary's merges do not follow its ids")
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, encoding: tiktoken.Encoding, end_id: int = END_ID) -> DataFrame:
@@ -74,14 +42,11 @@ def tokenize(docs: DataFrame, encoding: tiktoken.Encoding, end_id: int = END_ID)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, done = shared.value, TaskContext.get().partitionId(), 0
-        special = encoding.special_tokens_set
         for batch in batches:
             for some in slices(batch, limit=1 << 20):
                 counts, ids = [], []
                 for text in some.column("text").to_pylist():
-                    text = text or ""
-                    found = (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
-                             else encoding.encode_ordinary(text))
+                    found = encode_with_special(encoding, text or "")
                     found.append(end_id)
                     counts.append(len(found))
                     ids.append(np.array(found, "<u4").tobytes())

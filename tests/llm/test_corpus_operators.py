@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules
+from ledgerlens.llm import decontamination, encodings, near_duplicates, packing, quality_classifier, quality_rules
 from ledgerlens.llm import substring_dedup, token_counts, toxicity, warc
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -126,6 +126,21 @@ def test_packing_gives_every_id_once(spark, texts):
     assert found == whole
 
 
+def test_token_ids_of_texts_with_long_runs():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], encodings.VOCABULARY)
+    with open(path, "rb") as file:
+        encoding, tokenizer = encodings.load_encoding(file.read()), Tokenizer.from_file(path)
+    million = 1_000_000
+    for text in (" " * million, "a" * million, "x" + "\n" * million + "y", "x " + "\u3000 " * million + " y", " " * million + "<|endoftext|>",
+                 "<|endoftext|>" + " \n" * million + "<|endoftext|> z", "\x1c" * 20_000 + " " * 20_000 + "!"):
+        assert encodings.encode_with_special(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode_special_tokens = True
+    text = "a <|endoftext|>" + " " * million + "<|endoftext|>"
+    assert encodings.encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_are_greedy(spark):
     pieces = ["▁", "▁a", "▁ab", "abc", "b", "cd", "cde", "bcdx", "a", "c", "d"]
     counter = token_counts.PieceCounter(pieces)
