@@ -41,7 +41,7 @@ LANE = 64
 """Tokens after which a text may be cut."""
 FREQUENT = 1 << 20
 """Pairs of ids of which every task gets the counts."""
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 """Pairs that a task gathers before it adds them up."""
 
 
@@ -156,7 +156,7 @@ def _align(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for some in slices(batch, limit=1 << 20):
+            for some in slices(batch, limit=1 << 19):
                 found = tokenizers.encode(some.column("text").to_pylist())
                 counts = [np.array([len(ids) for ids in side], np.int64) for side in found]
                 ids = [np.fromiter((k for own in side for k in own), np.int64, n.sum()) for side, n in zip(found, counts)]
@@ -187,11 +187,16 @@ def align_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
 @dataclass
 class Links:
-    """Linked pairs of ids (``a << 32 | b``) in some rows: each pair once for a row, with how often it is linked there."""
+    """Linked pairs of ids (``a << 32 | b``) in some rows: each pair once for a row, with how often it is linked there.
+
+    ``a_last`` and ``b_last`` tell which tokens end a group.
+    """
 
     row: np.ndarray
     pair: np.ndarray
     n: np.ndarray
+    a_last: np.ndarray
+    b_last: np.ndarray
 
 
 def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -202,13 +207,13 @@ def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
 def find_links(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Links:
     """All links in aligned rows."""
     (a, n_a), (b, _) = _flat(batch, "a_ids"), _flat(batch, "b_ids")
-    x, y, _, _ = align_ends(np.cumsum(tokenizers.a_bytes[a]), np.cumsum(tokenizers.b_bytes[b]))
+    x, y, *last = align_ends(np.cumsum(tokenizers.a_bytes[a]), np.cumsum(tokenizers.b_bytes[b]))
     pairs, code = np.unique(a[x] << 32 | b[y], return_inverse=True)
     keys, n = np.unique(_spread(n_a)[x] << 32 | code, return_counts=True)
-    return Links(keys >> 32, pairs[keys & 0xFFFFFFFF], n)
+    return Links(keys >> 32, pairs[keys & 0xFFFFFFFF], n, *last)
 
 
-def _parts(batch: pa.RecordBatch, tokens: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of about ``tokens`` tokens together."""
     offsets, row = batch.column("a_ids").offsets.to_numpy(), 0
     while row < batch.num_rows:
@@ -284,14 +289,14 @@ def _score(shared, frequent):
                 rare = pa.StructArray.from_arrays([pa.array(links.pair[~found]), pa.array(links.n[~found])],
                                                   fields=list(SCORED.field("rare").type.value_type))
                 rare_edges = np.searchsorted(links.row[~found], np.arange(some.num_rows + 1))
-                (a, n_a), (b, n_b), (a_sizes, n_groups), (b_sizes, _) = (_flat(some, name) for name in ALIGNED.names[2:])
+                (a, n_a), (b, n_b) = _flat(some, "a_ids"), _flat(some, "b_ids")
+                n_groups = np.bincount(_spread(n_a)[links.a_last], minlength=some.num_rows)
                 # A group's tokens stand together: those of the first tokenizer, then those of the second.
                 text = np.empty(len(a) + len(b), object)
-                last = [np.cumsum(sizes) - 1 for sizes in (a_sizes, b_sizes)]
-                a_names, b_names = names[0][a], names[0][b]
-                a_names[last[0]], b_names[last[1]] = names[1][a[last[0]]], names[2][b[last[1]]]
-                text[np.arange(len(a)) + np.repeat(last[1] + 1 - b_sizes, a_sizes)] = a_names
-                text[np.arange(len(b)) + np.repeat(last[0] + 1, b_sizes)] = b_names
+                a_ends, b_ends = (np.flatnonzero(last) + 1 for last in (links.a_last, links.b_last))
+                a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+                text[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = np.where(links.a_last, names[1][a], names[0][a])
+                text[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = np.where(links.b_last, names[2][b], names[0][b])
                 edges = np.concatenate([[0], np.cumsum(n_a + n_b)])
 
                 def total(rows: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -322,7 +327,7 @@ def score_alignment(aligned: DataFrame, tokenizers: Tokenizers, frequent_pairs:
     known = counts.where(F.col("docs") >= least).toArrow().sort_by("pair")
     frequent = context.broadcast(tuple(known.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("pair", "docs", "best")))
     columns = ", ".join(f"{c} long" for c in SCORED.names[:-2])
-    scored = aligned.mapInArrow(_score(context.broadcast(tokenizers), frequent),
+    scored = aligned.select("row", "doc_id", "a_ids", "b_ids").mapInArrow(_score(context.broadcast(tokenizers), frequent),
                                 f"{columns}, groups string, rare array<struct<pair:long,n:long>>")
     scored = materialize(scored.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(
         F.sha2("groups", 256))).drop("groups"))
