@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,8 @@ def load_tokenizers(vocabulary: str, model: str) -> Tokenizers:
 def align_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Links and group ends of two rising sequences of token ends with the same last end.
 
-    Gives the linked tokens of both sequences, in reading order, and for each token of
-    both whether it is the last one of its group.
+    Gives the linked tokens of both sequences, in no set order, and for each token of both
+    whether it is the last one of its group.
     """
     a_last, b_last = np.zeros(len(a), bool), np.zeros(len(b), bool)
     if not len(a):
@@ -133,8 +134,7 @@ def align_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     x, y = np.repeat(i, n) + step, np.repeat(j, n) + step
     a_last[x], b_last[y] = True, True
     x, y = (np.concatenate([column, *more]) for column, more in zip((x, y), zip(*links) if links else ((), ())))
-    order = np.argsort(x + y)
-    return x[order], y[order], a_last, b_last
+    return x, y, a_last, b_last
 
 
 ALIGNED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), *[
@@ -159,7 +159,7 @@ def _align(shared):
             for some in slices(batch, limit=1 << 19):
                 found = tokenizers.encode(some.column("text").to_pylist())
                 counts = [np.array([len(ids) for ids in side], np.int64) for side in found]
-                ids = [np.fromiter((k for own in side for k in own), np.int64, n.sum()) for side, n in zip(found, counts)]
+                ids = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(found, counts)]
                 last = align_ends(np.cumsum(tokenizers.a_bytes[ids[0]]), np.cumsum(tokenizers.b_bytes[ids[1]]))[2:]
                 groups = np.bincount(_spread(counts[0])[last[0]], minlength=some.num_rows)
                 yield pa.RecordBatch.from_arrays([
@@ -208,9 +208,11 @@ def find_links(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Links:
     """All links in aligned rows."""
     (a, n_a), (b, _) = _flat(batch, "a_ids"), _flat(batch, "b_ids")
     x, y, *last = align_ends(np.cumsum(tokenizers.a_bytes[a]), np.cumsum(tokenizers.b_bytes[b]))
-    pairs, code = np.unique(a[x] << 32 | b[y], return_inverse=True)
-    keys, n = np.unique(_spread(n_a)[x] << 32 | code, return_counts=True)
-    return Links(keys >> 32, pairs[keys & 0xFFFFFFFF], n, *last)
+    n_b = len(tokenizers.b_bytes)
+    keys, n = np.unique((_spread(n_a)[x] * len(tokenizers.a_bytes) + a[x]) * n_b + b[y], return_counts=True)
+    rows, b = np.divmod(keys, n_b)
+    rows, a = np.divmod(rows, len(tokenizers.a_bytes))
+    return Links(rows, a << 32 | b, n, *last)
 
 
 def _parts(batch: pa.RecordBatch, tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def test_ends_of_random_tokens():
             while bounds[1][k][1] <= low:
                 k += 1
             overlaps += [(i, j) for j in range(k, len(b)) if bounds[1][j][0] < high]
-        assert list(zip(x.tolist(), y.tolist())) == overlaps
+        assert sorted(zip(x.tolist(), y.tolist())) == overlaps
         both = set(a.tolist()) & set(b.tolist())
         assert a_last.tolist() == [e in both for e in a.tolist()] and b_last.tolist() == [e in both for e in b.tolist()]
 
