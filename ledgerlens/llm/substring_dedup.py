@@ -23,7 +23,6 @@ unique reach the grouping.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from itertools import chain, compress
 
 import numpy as np
@@ -99,52 +98,60 @@ def _sketch(width: int, log2_cells: int):
 
 
 def _merge(log2_cells: int):
-    """Task function: parts of some slices of the sketch to one bit per counter, set if it reached two."""
+    """Task function: sorted parts of slices of the sketch to one bit per counter, set if it reached two."""
     log2_slice = log2_cells - LOG2_SLICES
 
+    def merged(key: tuple[int, int], twice: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"row": [key[0]], "slice": [key[1]], "bits": [pack(np.packbits(twice))]}, schema=pa.schema([
+            ("row", pa.int32()), ("slice", pa.int32()), ("bits", pa.binary())]))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        last, once, twice = None, np.zeros(1 << log2_slice, bool), np.zeros(1 << log2_slice, bool)
         for batch in batches:
-            for part in batch.to_pylist():
+            for k in range(batch.num_rows):
+                part = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
                 key = part["row"], part["slice"]
-                if key not in seen:
-                    seen[key] = np.zeros(1 << log2_slice, bool), np.zeros(1 << log2_slice, bool)
-                once, twice = seen[key]
+                if key != last:
+                    if last:
+                        yield merged(last, twice)
+                    last, once[:], twice[:] = key, False, False
                 cells = np.cumsum(unpack(part["cells"], part["size"], np.uint32), dtype=np.int64)
                 if not part["twice"]:
                     twice[cells] |= once[cells]
                     once[cells] = True
                 else:
                     twice[cells] = True
-        for (row, k), (_, twice) in seen.items():
-            yield pa.RecordBatch.from_pydict({"row": [row], "slice": [k], "bits": [pack(np.packbits(twice))]},
-                                             schema=pa.schema([("row", pa.int32()), ("slice", pa.int32()),
-                                                               ("bits", pa.binary())]))
+        if last:
+            yield merged(last, twice)
 
     return run
 
 
 class Sketch:
-    """One bit for each counter of the merged sketch, set if it reached two; compressed until a task needs it."""
+    """One bit for each counter of the merged sketch, set if it reached two, in compressed slices.
+
+    Only one slice at a time is unpacked, so a task needs little more than the compressed slices.
+    """
 
     def __init__(self, parts: dict[tuple[int, int], bytes], log2_cells: int) -> None:
         self.parts, self.log2_cells = parts, log2_cells
 
-    @cached_property
-    def bits(self) -> np.ndarray:
-        size = 1 << (self.log2_cells - LOG2_SLICES - 3)
-        bits = np.zeros((SKETCH_ROWS, size << LOG2_SLICES), np.uint8)
-        for (row, k), part in self.parts.items():
-            bits[row, k * size: (k + 1) * size] = unpack(part, size, np.uint8)
-        return bits
-
     def repeated(self, hashes: np.ndarray) -> np.ndarray:
-        """Numbers of the hashes that may occur more than once."""
+        """Numbers of the hashes that may occur more than once, in rising order."""
+        log2_slice = self.log2_cells - LOG2_SLICES
         at = np.arange(len(hashes))
         for row in range(SKETCH_ROWS):
             cells = _cells(hashes[at], row, self.log2_cells)
-            bit = np.uint8(128) >> (cells & np.uint32(7)).astype(np.uint8)
-            at = at[self.bits[row][cells >> np.uint32(3)] & bit != 0]
+            order = np.argsort(cells >> np.uint32(log2_slice), kind="stable")
+            edges = np.searchsorted(cells[order] >> np.uint32(log2_slice), np.arange((1 << LOG2_SLICES) + 1))
+            stay = np.zeros(len(at), bool)
+            for k in range(1 << LOG2_SLICES):
+                own = order[edges[k]: edges[k + 1]]
+                if len(own) and (row, k) in self.parts:
+                    bits = unpack(self.parts[row, k], 1 << (log2_slice - 3), np.uint8)
+                    cell = cells[own] & np.uint32((1 << log2_slice) - 1)
+                    stay[own] = bits[cell >> np.uint32(3)] & (np.uint8(128) >> (cell & np.uint32(7)).astype(np.uint8)) != 0
+            at = at[stay]
         return at
 
 
@@ -156,13 +163,13 @@ def count_windows(texts: DataFrame, width: int = WIDTH, log2_cells: int = LOG2_C
     """
     parts = texts.select("text").mapInArrow(_sketch(width, log2_cells),
                                             "row int, slice int, twice boolean, size int, cells binary")
-    merged = parts.repartition(shuffle_partitions(texts.sparkSession), "row", "slice").mapInArrow(
+    merged = parts.repartition(shuffle_partitions(texts.sparkSession), "row", "slice").sortWithinPartitions("row", "slice").mapInArrow(
         _merge(log2_cells), "row int, slice int, bits binary")
     return Sketch({(row, k): bytes(bits) for row, k, bits in merged.collect()}, log2_cells)
 
 
-WINDOW_COLUMNS = {"h1": np.int64, "h2": np.int32, "doc_id": np.int64, "start": np.int32, "n": np.int8}
-"""A window's hash in two parts, its place, and how often it occurs as far as its sender knows."""
+WINDOW_COLUMNS = {"h1": np.int64, "h2": np.int32, "place": np.int64, "check": np.int32, "start": np.int32, "n": np.int8}
+"""A window's hash in two parts, its row in two parts, its first word, and how often it occurs as far as its sender knows."""
 
 
 def _candidates(sketch, width: int, n_parts: int):
@@ -188,16 +195,16 @@ def _candidates(sketch, width: int, n_parts: int):
                 # Settled places need no company under their key: each gets a key of its own.
                 keys = np.where(settled, mix(hashes + np.arange(1, len(at) + 1, dtype=np.uint64)), hashes)
                 text = np.searchsorted(words.first, at, side="right") - 1
-                ids = some.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)[text]
+                places, checks = (some.column(c).to_numpy(zero_copy_only=False)[text] for c in ("place", "check"))
                 # One more row for each settled window tells other tasks that it is repeated.
                 more = int(first.sum())
                 columns = [np.concatenate(pair) for pair in (
-                    (keys, hashes[first]), (second, second[first]), (ids, np.zeros(more, np.int64)),
+                    (keys, hashes[first]), (second, second[first]), (places, np.zeros(more, np.int64)), (checks, np.zeros(more, np.int32)),
                     ((at - words.first[text]).astype(np.int32), np.full(more, -1, np.int32)),
                     (np.where(settled, 2, 1).astype(np.int8), np.full(more, 2, np.int8)))]
                 part = ((columns[0] >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
                 # In reading order, neighbours share most of their place.
-                order = np.lexsort((columns[3], columns[2], part))
+                order = np.lexsort((columns[4], columns[3], columns[2], part))
                 edges = np.searchsorted(part[order], np.arange(n_parts + 1))
                 groups = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
                 yield pa.RecordBatch.from_arrays([
@@ -224,7 +231,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain(batches, [None]):
         if batch is not None:
             rest = [np.concatenate([a, b.to_numpy(zero_copy_only=False)]) for a, b in zip(rest, batch.columns)]
-        h1, h2, doc_id, start, n = rest
+        h1, h2, place, check, start, n = rest
         if not len(h1):
             continue
         runs = np.flatnonzero(np.append(True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])))
@@ -235,8 +242,8 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(runs):
             total = np.add.reduceat(n[:end].astype(np.int64), runs)
             found = np.repeat(total > 1, np.diff(np.append(runs, end))) & (start[:end] >= 0)
-            yield pa.RecordBatch.from_arrays([pa.array(doc_id[:end][found]), pa.array(start[:end][found])],
-                                             names=["doc_id", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(column[:end][found]) for column in (place, check, start)],
+                                             names=["place", "check", "start"])
 
 
 def _second(words, width: int, at: np.ndarray) -> np.ndarray:
@@ -281,20 +288,22 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, log2_cells: in
     Words are what white space separates; ``kept_text`` joins those left by single
     spaces. A null or empty text has no words and an empty result. A text of fewer
     than ``width`` words has no window and stays whole. Repeated rows count as two
-    places, so their windows go from both. Ids are expected to be unique; a row
-    without an id keeps its text. Further columns are ignored.
+    places, so their windows go from both, and so do rows without an id. Further columns
+    are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows that agree in id and text lose the same words, so both together may stand for a row.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("place"), F.hash("text").alias("check"))
     sketch = spark.sparkContext.broadcast(count_windows(docs, width, log2_cells))
     n = shuffle_partitions(spark)
-    packed = docs.where("doc_id is not null").mapInArrow(
+    packed = docs.select("text", "place", "check").mapInArrow(
         _candidates(sketch, width, 4 * n), "part int, size int, " + ", ".join(f"{c} binary" for c in WINDOW_COLUMNS))
     windows = packed.where("size > 0").repartition(n, "part").mapInArrow(
-        _windows, "h1 long, h2 int, doc_id long, start int, n byte")
-    starts = windows.sortWithinPartitions("h1", "h2").mapInArrow(_repeated, "doc_id long, start int").groupBy(
-        "doc_id").agg(F.collect_list("start").alias("starts"))
-    return docs.join(starts, "doc_id", "left").mapInArrow(
+        _windows, "h1 long, h2 int, place long, check int, start int, n byte")
+    starts = windows.sortWithinPartitions("h1", "h2").mapInArrow(_repeated, "place long, check int, start int").groupBy(
+        "place", "check").agg(F.collect_list("start").alias("starts"))
+    return docs.join(starts, ["place", "check"], "left").select("doc_id", "text", "starts").mapInArrow(
         _cut(width), "doc_id long, n_words long, n_removed long, kept_text string")
 
 

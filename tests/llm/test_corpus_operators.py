@@ -252,8 +252,9 @@ def test_rows_without_ids_repeated_rows_and_clashing_columns(spark, scratch_dir)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
         (0, ""), (0, text), (1, text), (3, "other"), (3, "own words")]
-    removed = substring_dedup.remove_repeated_passages(docs, log2_cells=16)
-    assert removed.count() == len(rows)
+    removed = substring_dedup.remove_repeated_passages(docs, log2_cells=16).collect()
+    assert Counter((r.doc_id, r.kept_text) for r in removed) == {
+        (1, ""): 2, (2, "end"): 1, (3, "own words"): 2, (3, "other"): 1, (None, ""): 2}
     benchmark = spark.createDataFrame([("x", text), (None, "own words")], "item_id string, text string")
     for block in (1000, 1):
         overlaps = decontamination.find_overlaps(docs, benchmark, block_words=block).collect()
