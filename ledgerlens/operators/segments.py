@@ -10,21 +10,25 @@ its labels back and tiering the clusters are small queries over the
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ranking import row_number_lookup
 from ledgerlens.functions.rounding import half_even
 from ledgerlens.operators import dbscan, kmeans, mean_shift, validity, ward
 from ledgerlens.operators.profiling import box_stats_long, unpivot_numeric
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, path_exists
+from ledgerlens.sources.sinks import write_parquet
 
 FEATURES = ("RECENCY_RATING", "FREQUENCY_RATING", "MONETARY_RATING")
 TIERS = ("Gold", "Silver", "Bronze")
 RESULT_COLUMNS = ["RUN_ORDER", "ALGORITHM", "PARAMETER", "K", "SSE", "N_CLUSTERS", "SILHOUETTE",
                   "CALINSKI_HARABASZ", "DAVIES_BOULDIN", "NOISE_POINTS"]
+RUN_COLUMNS = "RUN_ORDER int, ALGORITHM string, PARAMETER string, K int, _sse double, _unused double"
 
 
 @dataclass
@@ -33,7 +37,6 @@ class SweepResult:
 
     results: DataFrame
     labels: DataFrame
-    kmeans_fits: dict
 
 
 def kmeans_sweep(points: DataFrame, ks: Sequence[int] = tuple(range(1, 13)), n_init: int = 10, seed: int = 42,
@@ -84,8 +87,7 @@ def score_runs(points: DataFrame, meta: list[tuple], labels: DataFrame, id_col:
                features: Sequence[str] = FEATURES) -> DataFrame:
     """Join run metadata with the validity of each run's labels; one row per run."""
     spark = points.sparkSession
-    meta_df = spark.createDataFrame(meta, "RUN_ORDER int, ALGORITHM string, PARAMETER string, K int, _sse double, "
-                                          "_unused double")
+    meta_df = spark.createDataFrame(meta, RUN_COLUMNS)
     scores = validity.cluster_validity_runs(points, labels, id_col, features)
     out = meta_df.join(scores.withColumnRenamed("RUN", "RUN_ORDER"), "RUN_ORDER", "left")
     return out.select(
@@ -96,17 +98,43 @@ def score_runs(points: DataFrame, meta: list[tuple], labels: DataFrame, id_col:
 
 
 def model_iterations(points: DataFrame, id_col: str = "CUSTOMER_ID", features: Sequence[str] = FEATURES,
-                     micro_ward: bool = False, binned_mean_shift: bool = False) -> SweepResult:
-    """The four sweeps stacked in run order (12 K-Means, 12 mean shift, 20 DBSCAN, 11 Ward)."""
+                     micro_ward: bool = False, binned_mean_shift: bool = False, folder: str | None = None) -> SweepResult:
+    """The four sweeps stacked in run order (12 K-Means, 12 mean shift, 20 DBSCAN, 11 Ward).
+
+    With a ``folder``, the runs and labels of each sweep are written there as it ends, and a
+    later call with the same points reads them. So a stopped sweep goes on where it was.
+    """
     pts = materialize(points.select(F.col(id_col).cast("long").alias(id_col), *features))
-    km_meta, km_lab, fits = kmeans_sweep(pts, id_col=id_col, features=features, first_run=1)
-    ms_meta, ms_lab = mean_shift_sweep(pts, id_col=id_col, features=features, first_run=13,
-                                       binned_seeds=binned_mean_shift)
-    db_meta, db_lab = dbscan_sweep(pts, id_col=id_col, features=features, first_run=25)
-    wd_meta, wd_lab = ward_sweep(pts, id_col=id_col, features=features, first_run=45, micro=micro_ward)
-    labels = materialize(km_lab.unionByName(ms_lab).unionByName(db_lab).unionByName(wd_lab))
-    results = materialize(score_runs(pts, km_meta + ms_meta + db_meta + wd_meta, labels, id_col, features))
-    return SweepResult(results, labels, fits)
+    spark = pts.sparkSession
+    sweeps = {
+        "kmeans": lambda: kmeans_sweep(pts, id_col=id_col, features=features, first_run=1)[:2],
+        "mean_shift_seeds" if binned_mean_shift else "mean_shift": lambda: mean_shift_sweep(
+            pts, id_col=id_col, features=features, first_run=13, binned_seeds=binned_mean_shift),
+        "dbscan": lambda: dbscan_sweep(pts, id_col=id_col, features=features, first_run=25),
+        "ward_micro" if micro_ward else "ward": lambda: ward_sweep(
+            pts, id_col=id_col, features=features, first_run=45, micro=micro_ward)}
+    if folder is not None:
+        # Sweeps of other points have another place: their number and two sums of hashes differ.
+        row = F.struct(id_col, *features)
+        marks = pts.agg(F.count("*"), F.bit_xor(F.xxhash64(row)), F.bit_xor(F.xxhash64(row, F.lit(1)))).first()
+        folder = "/".join([folder, "_".join(str(mark) for mark in marks)])
+    meta, labels = [], []
+    for name, run in sweeps.items():
+        found, own = run() if folder is None else _kept_sweep(spark, f"{folder}/{name}", run)
+        meta += found
+        labels.append(own)
+    labels = materialize(reduce(DataFrame.unionByName, labels))
+    return SweepResult(materialize(score_runs(pts, meta, labels, id_col, features)), labels)
+
+
+def _kept_sweep(spark: SparkSession, path: str, run: Callable[[], tuple[list[tuple], DataFrame]]) -> tuple[list[tuple], DataFrame]:
+    """Runs and labels from ``path``, where ``run`` puts them if they are missing; the runs are written last."""
+    if not path_exists(spark, f"{path}/runs/_SUCCESS"):
+        meta, labels = run()
+        write_parquet(labels, f"{path}/labels")
+        write_parquet(spark.createDataFrame(meta, RUN_COLUMNS).coalesce(1), f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs").orderBy("RUN_ORDER").collect()
+    return [tuple(r) for r in runs], spark.read.parquet(f"{path}/labels")
 
 
 def best_per_algorithm(results: DataFrame) -> DataFrame:
@@ -142,22 +170,16 @@ def run_labels(labels: DataFrame, run_order: int) -> DataFrame:
     return labels.where(F.col("RUN") == run_order).drop("RUN")
 
 
-def assign_clusters(sweep: SweepResult, choice: dict, points: DataFrame | None = None,
-                    refit: str = "kmeans", n_init: int = 10, seed: int = 42, id_col: str = "CUSTOMER_ID",
-                    features: Sequence[str] = FEATURES) -> DataFrame:
-    """Labels of every customer for a chosen run.
+def assign_clusters(sweep: SweepResult, choice: dict, refit: str = "kmeans") -> DataFrame:
+    """Labels of every customer for a chosen run, as the sweep left them.
 
-    ``refit="kmeans"``: Ward's own cut if Ward won, otherwise K-Means with the
-    winner's cluster count (best of ``n_init`` seeded starts). ``refit="own"``:
-    the winning run's own labels, noise kept as -1.
+    ``refit="kmeans"``: Ward's own cut if Ward won, otherwise the K-Means run with the
+    winner's cluster count. ``refit="own"``: the winning run's own labels, noise kept as -1.
     """
     if refit == "own" or choice["ALGORITHM"] in ("Agglomerative", "K-Means"):
         return run_labels(sweep.labels, int(choice["RUN_ORDER"]))
-    k = int(choice["N_CLUSTERS"])
-    fit = sweep.kmeans_fits.get(k)
-    if fit is None:
-        fit = kmeans.best_of(points, features, [k], n_init, seed, id_col)[k]
-    return kmeans.assign(points, features, {0: fit.centers}, id_col).drop("RUN")
+    same_size = sweep.results.where((F.col("ALGORITHM") == "K-Means") & (F.col("K") == int(choice["N_CLUSTERS"]))).first()
+    return run_labels(sweep.labels, int(same_size["RUN_ORDER"]))
 
 
 def holdout_silhouette(points: DataFrame, k: int, holdout_share: float = 0.2, n_init: int = 10, seed: int = 42,
@@ -170,8 +192,8 @@ def holdout_silhouette(points: DataFrame, k: int, holdout_share: float = 0.2, n_
     pts = materialize(points.select(F.col(id_col).cast("long").alias(id_col), *features))
     n = pts.count()
     n_hold = int(math.ceil(holdout_share * n))
-    key = F.xxhash64(F.col(id_col), F.lit(seed))
-    hold_ids = pts.select(id_col).orderBy(key, F.col(id_col)).limit(n_hold)
+    keys = materialize(pts.select(id_col, F.xxhash64(F.col(id_col), F.lit(seed)).alias("_key")))
+    hold_ids = row_number_lookup(keys, "_key", id_col, "_place").where(F.col("_place") <= n_hold).select(id_col)
     hold = materialize(pts.join(hold_ids, id_col, "left_semi"))
     train = pts.join(hold_ids, id_col, "left_anti")
     fit = kmeans.best_of(train, features, [k], n_init, seed, id_col)[k]
@@ -258,18 +280,20 @@ class Segmentation:
 
 
 def segment_customers(rated: DataFrame, id_col: str = "CUSTOMER_ID", features: Sequence[str] = FEATURES,
-                      min_clusters: int = 3, max_clusters: int = 8, refit: str = "own") -> Segmentation:
+                      min_clusters: int = 3, max_clusters: int = 8, refit: str = "own",
+                      sweep: SweepResult | None = None) -> Segmentation:
     """Sweep, choose, label and tier every rated customer.
 
     The segments keep every rated column and add ``CLUSTER`` (-1 for noise) and
     ``SEGMENT`` (null for noise). The selection row carries the holdout
-    silhouette of K-Means at the chosen cluster count.
+    silhouette of K-Means at the chosen cluster count. ``sweep`` may be one that was
+    made before for the same customers.
     """
     rated = materialize(rated)
-    sweep = model_iterations(rated, id_col, features)
+    sweep = sweep or model_iterations(rated, id_col, features)
     chosen_df = select_model(sweep.results, min_clusters, max_clusters)
     choice = chosen_df.first().asDict()
-    labels = assign_clusters(sweep, choice, rated, refit=refit, id_col=id_col, features=features)
+    labels = assign_clusters(sweep, choice, refit=refit)
     banded = materialize(band_customers(rated, labels, id_col))
     segments = rated.join(banded, id_col, "inner")
     hold = holdout_silhouette(rated, int(choice["N_CLUSTERS"]), id_col=id_col, features=features)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring, shopping
+from ledgerlens.operators import cleaning, diagnostics, migration, profiling, rfm, scoring, scoring_model, shopping
 from ledgerlens.operators import segments as seg_ops
 from ledgerlens.plans import pipeline
 from ledgerlens.schema import CANONICAL_COLUMNS
@@ -231,6 +231,11 @@ def rated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rated(spark, tables_dir)
 
 
+def rfm_score_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by RFM score at one month end and at the next, with those who join or drop out."""
+    return migration.score_migration(cleaned(spark, tables_dir).lines)
+
+
 # --- profiling ---------------------------------------------------------------
 
 PURCHASE_COLUMNS = ["QUANTITY", "UNIT_PRICE", "TOTAL_PRICE"]
@@ -417,26 +422,28 @@ def ward_micro_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ALGORITHM", "PARAMETER", "K", "N_CLUSTERS", "SILHOUETTE", "CALINSKI_HARABASZ", "DAVIES_BOULDIN")
 
 
+def sweep(spark: SparkSession, tables_dir: str, points: DataFrame) -> seg_ops.SweepResult:
+    """The four sweeps over rated customers; each is kept in ``sweeps`` and read by later jobs over the same ratings."""
+    return seg_ops.model_iterations(points, folder=output_path(spark, tables_dir, "sweeps"))
+
+
 def model_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 55 runs of the four sweeps in run order. Keeps them as the CSV table ``model_results``."""
-    results = seg_ops.model_iterations(rated(spark, tables_dir)).results.select(*seg_ops.RESULT_COLUMNS)
+    results = sweep(spark, tables_dir, rated(spark, tables_dir)).results.select(*seg_ops.RESULT_COLUMNS)
     sinks.write_csv(results, output_path(spark, tables_dir, "model_results"))
     return results
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of every rated customer under the chosen model (K-Means refit unless Ward won)."""
-    pts = rated(spark, tables_dir)
-    sweep = seg_ops.model_iterations(pts)
-    choice = seg_ops.select_model(sweep.results).first().asDict()
-    return seg_ops.assign_clusters(sweep, choice, pts, refit="kmeans")
+    found = sweep(spark, tables_dir, rated(spark, tables_dir))
+    return seg_ops.assign_clusters(found, seg_ops.select_model(found.results).first().asDict(), refit="kmeans")
 
 
 def holdout_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of unseen customers under K-Means fitted on the other 80%."""
     pts = rated(spark, tables_dir)
-    sweep = seg_ops.model_iterations(pts)
-    choice = seg_ops.select_model(sweep.results).first()
+    choice = seg_ops.select_model(sweep(spark, tables_dir, pts).results).first()
     return seg_ops.holdout_silhouette(pts, int(choice["N_CLUSTERS"]))
 
 
@@ -446,7 +453,8 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Keeps ``segments``, ``segments_csv``, ``model_results``, ``selection`` (with its
     holdout silhouette) and ``segment_profile``.
     """
-    found = seg_ops.segment_customers(rated(spark, tables_dir))
+    pts = rated(spark, tables_dir)
+    found = seg_ops.segment_customers(pts, sweep=sweep(spark, tables_dir, pts))
     segments = keep(spark, tables_dir, "segments", found.segments)
     for name, table in (("segments_csv", segments), ("model_results", found.results), ("selection", found.selection),
                         ("segment_profile", found.profile)):
@@ -454,6 +462,17 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments
 
 
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of all sales channels in the tiers that were learned from the till customers.
+
+    The first run fits the model and saves it as ``segmentation_model``; later runs only score.
+    """
+    folder = output_path(spark, tables_dir, "segmentation_model")
+    if scoring_model.load_model(spark, folder) is None:
+        scoring_model.fit_model(rated(spark, tables_dir)).save(folder)
+    return scoring_model.score(materialize(rfm_all_channels(spark, tables_dir)), scoring_model.load_model(spark, folder))
+
+
 # --- shopping behaviour ------------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

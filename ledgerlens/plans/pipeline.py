@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cleaning, diagnostics, profiling, rfm, scoring
 from ledgerlens.operators import segments as seg_ops
 from ledgerlens.schema import CANONICAL_COLUMNS
-from ledgerlens.session import materialize, path_exists, table_path
+from ledgerlens.session import materialize, output_path, path_exists, table_path
 from ledgerlens.sources import line_feed, sinks, workbooks
 from ledgerlens.sources.transactions import ingest_transactions
 
@@ -98,7 +98,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, out_dir: str, segment: bo
     segments = table.limit(0)
     if segment:
         rated = materialize(scoring.rated_customers(table, clean.purchases))
-        seg = seg_ops.segment_customers(rated)
+        seg = seg_ops.segment_customers(rated, sweep=seg_ops.model_iterations(rated, folder=output_path(spark, tables_dir, "sweeps")))
         segments = seg.segments
         sinks.write_parquet(segments, os.path.join(out_dir, "segments"))
         sinks.write_csv(segments, os.path.join(out_dir, "segments_csv"))

@@ -396,9 +396,37 @@ FROM returned r LEFT JOIN purchases p ON p.CUSTOMER_ID = r.CUSTOMER_ID AND p.STO
      AND p.INVOICE_DATE <= r.INVOICE_DATE AND p.QUANTITY >= abs(r.QUANTITY)
 QUALIFY row_number() OVER (PARTITION BY n ORDER BY p.INVOICE_DATE DESC NULLS LAST, p.INVOICE_ID DESC NULLS LAST) = 1"""
 
+RFM_SCORE_MIGRATION_SQL = f"""WITH {BASE_CTES},
+span AS (SELECT date_trunc('month', min(INVOICE_DATE)) AS a, date_trunc('month', max(INVOICE_DATE)) AS b FROM purchases),
+months AS (SELECT unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS M FROM span),
+gross AS (
+    SELECT M, CUSTOMER_ID, max(INVOICE_DATE) AS last_ts, count(DISTINCT INVOICE_ID) AS FREQUENCY, sum(TOTAL_PRICE) AS G
+    FROM purchases JOIN months ON INVOICE_DATE < M + INTERVAL 1 MONTH WHERE CUSTOMER_ID IS NOT NULL GROUP BY ALL),
+refunds AS (
+    SELECT M, CUSTOMER_ID, abs(sum(TOTAL_PRICE)) AS R
+    FROM cancellations JOIN months ON INVOICE_DATE < M + INTERVAL 1 MONTH WHERE CUSTOMER_ID IS NOT NULL GROUP BY ALL),
+rfm AS (
+    SELECT M, CUSTOMER_ID, FREQUENCY, CAST(G - coalesce(R, 0) AS DOUBLE) AS MONETARY,
+           floor(date_diff('microsecond', last_ts, M + INTERVAL 1 MONTH) / 86400000000.0) AS RECENCY
+    FROM gross LEFT JOIN refunds USING (M, CUSTOMER_ID) WHERE G - coalesce(R, 0) >= 0.01),
+quart AS (
+    SELECT M, count(*) AS n, quantile_cont(RECENCY, [0.25, 0.5, 0.75]) AS rq, quantile_cont(MONETARY, [0.25, 0.5, 0.75]) AS mq
+    FROM rfm GROUP BY M),
+scores AS (
+    SELECT M, CUSTOMER_ID, CAST(
+           4 - (RECENCY > rq[1])::INT - (RECENCY > rq[2])::INT - (RECENCY > rq[3])::INT
+           + 1 + (MONETARY > mq[1])::INT + (MONETARY > mq[2])::INT + (MONETARY > mq[3])::INT
+           + CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(4.0 * (row_number() OVER (
+               PARTITION BY M ORDER BY FREQUENCY, CUSTOMER_ID) - 1) / (n - 1))) END AS INTEGER) AS S
+    FROM rfm JOIN quart USING (M))
+SELECT strftime(M, '%Y-%m') AS MONTH, f.S AS FROM_SCORE, t.S AS TO_SCORE, count(*) AS CUSTOMERS
+FROM scores t FULL JOIN (SELECT M + INTERVAL 1 MONTH AS M, CUSTOMER_ID, S FROM scores) f USING (M, CUSTOMER_ID), span
+WHERE M > a AND M <= b GROUP BY ALL"""
+
 QUERIES = {
     "cohort_retention": COHORT_RETENTION_SQL,
     "match_refunds": MATCH_REFUNDS_SQL,
+    "rfm_score_migration": RFM_SCORE_MIGRATION_SQL,
     "rename_columns": RENAME_COLUMNS_SQL,
     "missing_values": MISSING_VALUES_SQL,
     "drop_duplicates": DROP_DUPLICATES_SQL,
