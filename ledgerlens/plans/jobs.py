@@ -23,19 +23,19 @@ from ledgerlens.sources import line_feed, sinks
 from ledgerlens.sources import workbooks as wb_source
 from ledgerlens.streaming import feed as feed_stream
 from ledgerlens.streaming import quarantine as feed_quarantine
-from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines
+from ledgerlens.sources.transactions import bind_by_position, ingest_transactions, read_raw_lines, tell_apart
 
 TILL = "invoice_lines"
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Till export lines bound by position, stored types kept (price a double)."""
-    return bind_by_position(read_raw_lines(spark, table_path(tables_dir, TILL)))
+    return tell_apart(bind_by_position(read_raw_lines(spark, table_path(tables_dir, TILL))))
 
 
 def canonical_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Till export lines with canonical names and types (price a decimal)."""
-    return ingest_transactions(spark, table_path(tables_dir, TILL)).lines
+    return tell_apart(ingest_transactions(spark, table_path(tables_dir, TILL)).lines)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> cleaning.CleanResult:
@@ -84,7 +84,7 @@ def ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw till lines with the first eight columns renamed by position."""
-    return raw_lines(spark, tables_dir)
+    return bind_by_position(read_raw_lines(spark, table_path(tables_dir, TILL)))
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -564,22 +564,25 @@ def channel_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, lines in channels.items()})
 
 
+def _streamed_feed(spark: SparkSession, tables_dir: str) -> feed_stream.FeedPaths:
+    """Stream what has arrived since the last call into the kept tables of ``line_feed_stream``."""
+    paths = feed_stream.FeedPaths(output_path(spark, tables_dir, "line_feed_stream"))
+    return feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), paths)
+
+
 def stream_ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid feed lines after streaming the whole feed."""
-    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "ingest"))
-    return feed_stream.stored_lines(spark, paths)
+    return feed_stream.stored_lines(spark, _streamed_feed(spark, tables_dir))
 
 
 def stream_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit counters after streaming the whole feed."""
-    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "report"))
-    return feed_stream.running_report(spark, paths)
+    return feed_stream.running_report(spark, _streamed_feed(spark, tables_dir))
 
 
 def stream_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The RFM table kept by the stream after the whole feed."""
-    paths = feed_stream.run_feed_to_end(spark, _feed_glob(tables_dir), feed_stream.new_deployment(spark, "rfm"))
-    return feed_stream.current_rfm(spark, paths)
+    return feed_stream.current_rfm(spark, _streamed_feed(spark, tables_dir))
 
 
 def _feed_glob(tables_dir: str) -> str:

@@ -14,25 +14,36 @@ from ledgerlens.schema import CANONICAL_COLUMNS, PRICE_TYPE, TILL_EXPORT_SCHEMA
 def bind_by_position(df: DataFrame) -> DataFrame:
     """Name the first eight columns canonically, whatever they are called.
 
-    Types and values are untouched; columns after the eighth keep their names
-    and follow. Fewer than eight columns is an error.
+    Types and values are untouched; columns after the eighth keep their names, also
+    canonical ones, and follow. Fewer than eight columns is an error.
     """
     cols = df.columns
     if len(cols) < len(CANONICAL_COLUMNS):
         raise ValueError(f"expected at least {len(CANONICAL_COLUMNS)} columns, got {len(cols)}: {cols}")
-    extra = cols[len(CANONICAL_COLUMNS):]
-    clash = set(extra) & set(CANONICAL_COLUMNS)
-    if clash:
-        raise ValueError(f"extra columns clash with canonical names: {sorted(clash)}")
-    return df.toDF(*CANONICAL_COLUMNS, *extra)
+    return df.toDF(*CANONICAL_COLUMNS, *cols[len(CANONICAL_COLUMNS):])
+
+
+def tell_apart(df: DataFrame) -> DataFrame:
+    """Give later columns whose names occur before, in any case, their position as a suffix (``Country_9``).
+
+    Steps that ask for a column by its name need this; the first eight columns keep theirs.
+    """
+    names: list[str] = []
+    for k, name in enumerate(df.columns, start=1):
+        while name.lower() in [n.lower() for n in names]:
+            name = f"{name}_{k}"
+        names.append(name)
+    return df.toDF(*names)
 
 
 def canonical_types(df: DataFrame) -> DataFrame:
     """Cast positionally bound lines to the canonical types.
 
     Codes and text become strings, quantity and customer bigint, the invoice
-    time ``timestamp_ntz`` and the price an exact decimal.
+    time ``timestamp_ntz`` and the price an exact decimal. Later columns follow unchanged.
     """
+    names = df.columns
+    df = tell_apart(df)
     dtypes = dict(df.dtypes)
     price = F.col("UNIT_PRICE")
     if dtypes["UNIT_PRICE"] in ("double", "float"):
@@ -48,7 +59,7 @@ def canonical_types(df: DataFrame) -> DataFrame:
         "COUNTRY": F.col("COUNTRY").cast("string"),
     }
     rest = [c for c in df.columns if c not in exprs]
-    return df.select(*[exprs[c].alias(c) for c in CANONICAL_COLUMNS], *rest)
+    return df.select(*[exprs[c].alias(c) for c in CANONICAL_COLUMNS], *[F.col(f"`{c}`") for c in rest]).toDF(*names)
 
 
 @dataclass

@@ -8,10 +8,11 @@ import os
 import zipfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, rfm
-from ledgerlens.plans import pipeline
+from ledgerlens.plans import jobs, pipeline
 from ledgerlens.schema import LINES_SCHEMA
 from ledgerlens.sources import line_feed, workbooks
 from ledgerlens.streaming import feed
@@ -133,6 +134,16 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     assert streamed.exceptAll(batch_rfm).count() == 0
 
 
+def test_stream_jobs_read_nothing_twice(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    lines = jobs.stream_ingest_line_feed(spark, folder).count()
+    report = jobs.stream_cleaning_report(spark, folder).first()
+    monkeypatch.setattr(feed, "process_batch", lambda *_: pytest.fail)
+    assert jobs.stream_ingest_line_feed(spark, folder).count() == lines
+    assert jobs.stream_cleaning_report(spark, folder).first() == report
+    assert report.records == spark.read.parquet(os.path.join(folder, "line_feed.parquet")).count()
+
+
 def test_merge_keeps_first_source_and_is_idempotent(spark, scratch_dir):
     t = dt.datetime(2024, 1, 2, 10)
     base = [("1", "A", "x", 1, t, Decimal("1.0000"), 5, "UK"), ("2", "B", None, 1, t, None, None, "UK")]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.rfm import wall_clock, whole_days_between
+from ledgerlens.plans import jobs
 from ledgerlens.schema import CANONICAL_COLUMNS
 from ledgerlens.sources.line_feed import parse_feed
 from ledgerlens.sources.sinks import report_json
@@ -83,3 +84,33 @@ def test_damaged_workbook_is_quarantined(spark):
     files = spark.createDataFrame([("a.xlsx", dt.datetime(2026, 3, 1), bytes(content))],
                                   "file_name string, modified_at timestamp_ntz, content binary")
     assert quarantine(decode_workbooks(files)).select(F.col("FILE_NAME")).first()[0] == "a.xlsx"
+
+
+def test_later_columns_may_have_any_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "tables", "invoice_lines.parquet")
+    names = ["a", "b", "c", "d", "e", "f", "g", "h", "Country", "unit_price", "x.y"]
+    schema = ", ".join(f"`{n}` {t}" for n, t in zip(names, [*TYPES, "string", "string", "string"]))
+    spark.createDataFrame([(*LINE, "own", "later", "z")] * 2, schema).write.parquet(path)
+    tables = os.path.dirname(path)
+    for found in (jobs.rename_columns(spark, tables), jobs.ingest_transactions_job(spark, tables)):
+        assert found.columns == [*CANONICAL_COLUMNS, *names[8:]]
+        assert [tuple(r)[7:] for r in found.collect()] == [("France", "own", "later", "z")] * 2
+    # Steps that ask for columns by name get names that tell these apart.
+    row = jobs.line_total(spark, tables).first()
+    assert (row.COUNTRY, row.Country_9, row.unit_price_10) == ("France", "own", "later")
+    assert jobs.clean_transactions(spark, tables).first().COUNTRY == "France"
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "UTC"])
+def test_feed_times_have_no_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Clocks in New York skip this time; the records are made up for the test.
+        rows = [(k, f"1,A,MUG,2,{t},1.5,7,UK") for k, t in enumerate(
+            ["2026-03-08 02:30:00", "2026-02-30 10:00:00", "2026-03-08 24:00:00", "2026-03-08 2:30:00", "2026-03-08T02:30:00"])]
+        feed_rows = spark.createDataFrame(rows, "feed_offset long, payload string")
+        found = parse_feed(feed_rows).orderBy("feed_offset").select("_KIND", F.col("INVOICE_DATE").cast("string")).collect()
+        assert [tuple(r) for r in found] == [("valid", "2026-03-08 02:30:00"), *[("invalid", None)] * 4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
