@@ -1,29 +1,32 @@
 """Quality rules for documents as a cascade that stops at the first rule a document fails.
 
-Each rule is a Boolean expression on the text. On a sample the cascade measures how
-long each rule takes and how many documents it rejects. Rules then run in the order
-of rejections per second, so most bad documents meet a cheap and effective rule
-first and later rules are not evaluated for them. The order changes the time and the
-named reason, never which documents are kept.
-
-Everything is built-in column functions within one scan; nothing is shuffled.
+Each rule is a Boolean expression on a document, with an estimate of the steps that it
+takes: the characters or words that it looks at. On a sample the cascade adds up the steps
+of each rule and the documents that it rejects. Rules then run in the order of rejections
+per step, so most bad documents meet a cheap and effective rule first and later rules
+are not evaluated for them. Steps are counted rather than timed, and the sample is drawn by
+hash, so every run has the same order. The order changes the time and the named
+reason, never which documents are kept.
+
+Everything is built-in column functions within one scan; nothing is shuffled but one row
+of sums for each task.
 """
 
 from __future__ import annotations
 
-import time
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import let
-from ledgerlens.session import materialize, table_path
+from ledgerlens.session import table_path
 
 BLANKS = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 SAMPLE_ROWS = 2_000
-"""Rows on which costs and rejections are measured; the rules then judge every row."""
+"""About so many rows are the sample for costs and rejections; the rules then judge every row."""
 
 
 def split_words(text: Column) -> Column:
@@ -87,45 +90,61 @@ def text_counts(docs: DataFrame) -> DataFrame:
         count_repeated_words(F.col("words")).alias("n_repeat_words"))
 
 
+@dataclass(frozen=True)
+class Rule:
+    """When a document is rejected, and about how many characters or words it takes to tell."""
+
+    rejects: Column
+    steps: Column
+
+
 def standard_rules(n_words: Column, word_chars: Column, n_symbols: Column, n_dup_lines: Column,
-                   n_repeat_words: Column, text: Column) -> dict[str, Column]:
-    """Conditions under which a document is rejected, by name.
+                   n_repeat_words: Column, text: Column, counted: bool = False) -> dict[str, Rule]:
+    """The rules by name.
 
-    The counts may be columns or the expressions that compute them.
+    The counts may be columns that are there anyway (``counted``), so that only comparing
+    them takes a step, or the expressions that compute them.
     """
     text = F.coalesce(text, F.lit(""))
+    once, comparison = F.length(text), F.lit(1)
+    lines = F.filter(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
+
+    def most_lines(pattern: str) -> Column:
+        return let(lines, lambda x: 10 * F.size(F.filter(x, lambda line: line.rlike(pattern))) > 9 * F.greatest(F.size(x), F.lit(1)))
+
+    # Sorting the windows of a text takes more steps for each word the longer it is.
+    sorting = once * F.log2(once + 2)
     return {
-        "few_words": n_words < 50,
-        "repeated_words": 100 * n_repeat_words > 50 * n_words,
-        "symbols": 10 * n_symbols > n_words,
-        "repeated_lines": 10 * n_dup_lines > 3 * F.size(F.split(text, "\n", -1)),
-        "word_length": (word_chars < 2 * n_words) | (word_chars > 20 * n_words),
-        "shouting": 2 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > F.length(text),
+        "few_words": Rule(n_words < 50, comparison if counted else once),
+        "repeated_words": Rule(100 * n_repeat_words > 50 * n_words, comparison if counted else sorting),
+        "symbols": Rule(10 * n_symbols > n_words, comparison if counted else 2 * once),
+        "word_length": Rule((word_chars < 2 * n_words) | (word_chars > 20 * n_words), comparison if counted else 2 * once),
+        "repeated_lines": Rule(10 * n_dup_lines > 3 * F.size(F.split(text, "\n", -1)), once if counted else 2 * once),
+        "shouting": Rule(2 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > F.length(text), once),
+        "few_letters": Rule(2 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < word_chars, 2 * once),
+        "bullet_lines": Rule(most_lines(r"^\s*[-*\u2022\u2023\u25E6]"), 2 * once),
+        "cut_off_lines": Rule(most_lines(r"(\.\.\.|\u2026)\s*$"), 2 * once),
     }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Names of the rules, most rejections for each second first, as measured on ``sample``."""
-    def timed(rule: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        rejected = sample.select(F.count_if(rule)).first()[0]
-        return time.perf_counter() - began, rejected
-
-    timed(F.lit(True))
-    fixed = timed(F.lit(True))[0]
-    measured = {name: timed(rule) for name, rule in rules.items()}
-    return sorted(rules, key=lambda name: -measured[name][1] / max(measured[name][0] - fixed, 1e-3))
+def order_rules(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of the rules, most rejections for each step first, as measured on a sample of ``docs``."""
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1)
+    sums = docs.where(drawn).agg(*[F.count_if(rule.rejects).alias(f"{name}_rejected") for name, rule in rules.items()],
+                                 *[F.sum(rule.steps).alias(f"{name}_steps") for name, rule in rules.items()]).first()
+    return sorted(rules, key=lambda name: (-sums[f"{name}_rejected"] / max(sums[f"{name}_steps"] or 0, 1), name))
 
 
-def rejected_by(rules: dict[str, Column], order: list[str]) -> Column:
+def rejected_by(rules: dict[str, Rule], order: list[str]) -> Column:
     """Name of the first rule, in ``order``, that rejects a document; null if none does."""
     cascade = F
     for name in order:
-        cascade = cascade.when(rules[name], F.lit(name))
+        cascade = cascade.when(rules[name].rejects, F.lit(name))
     return cascade.otherwise(F.lit(None).cast("string"))
 
 
-def text_rules() -> dict[str, Column]:
+def text_rules() -> dict[str, Rule]:
     """The standard rules as expressions on the column ``text``, with all the work that each one takes."""
     text = F.col("text")
     words = split_words(text)
@@ -134,22 +153,25 @@ def text_rules() -> dict[str, Column]:
 
 
 def filter_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` that pass the standard rules, unchanged; null and empty texts have too few words."""
+    """The rows of ``docs`` that pass the standard rules, unchanged; null and empty texts have too few words.
+
+    Repeated rows are judged alike, and columns besides ``doc_id`` and ``text`` may have any name.
+    """
     rules = text_rules()
-    order = order_rules(materialize(docs.limit(sample_rows)), rules)
-    return docs.where(rejected_by(rules, order).isNull())
+    return docs.where(rejected_by(rules, order_rules(docs.select("doc_id", "text"), rules, sample_rows)).isNull())
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether it passes the quality rules.
 
-    ``base_failed`` tells of the two rules on the number and the repetition of words.
+    ``base_failed`` tells of the two rules on the number and the repetition of words. Only
+    documents that pass these go through the cascade of the other rules.
     """
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    counted = text_counts(docs)
+    counted = text_counts(spark.read.parquet(table_path(tables_dir, "documents")))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    rules = standard_rules(*[F.col(n) for n in names], F.col("text"))
-    order = order_rules(materialize(docs.select("text").limit(SAMPLE_ROWS)), text_rules())
-    return counted.select("doc_id", *names, (rules["few_words"] | rules["repeated_words"]).alias("base_failed"),
+    rules = standard_rules(*[F.col(n) for n in names], F.col("text"), counted=True)
+    base = ["few_words", "repeated_words"]
+    order = base + order_rules(counted, {name: rule for name, rule in rules.items() if name not in base})
+    return counted.select("doc_id", *names, (rules[base[0]].rejects | rules[base[1]].rejects).alias("base_failed"),
                           rejected_by(rules, order).alias("rejected_by")) \
         .withColumn("kept", F.col("rejected_by").isNull())

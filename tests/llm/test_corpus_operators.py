@@ -166,14 +166,31 @@ def test_quality_counts(spark, texts):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
 
 
-def test_quality_rules_are_timed_on_texts(spark, texts, scratch_dir, monkeypatch):
-    corpus(spark, texts).write.parquet(os.path.join(scratch_dir, "rules", "documents.parquet"))
-    timed, order_rules = [], quality_rules.order_rules
-    monkeypatch.setattr(quality_rules, "order_rules", lambda sample, rules: timed.append(sample.columns) or order_rules(sample, rules))
+def test_quality_rules_agree_on_counts_and_texts(spark, texts, scratch_dir):
+    odd = ["- one\n* two\n" * 40, "so it goes on...\n" * 2 + "\n".join(f"line {k} goes on ..." for k in range(30)),
+           " ".join(f"WORD{k}" for k in range(60)), " ".join(str(k) for k in range(60)), " ".join(f"own#{k}" for k in range(60))]
+    corpus(spark, [*texts, *odd, *odd[:2]]).write.parquet(os.path.join(scratch_dir, "rules", "documents.parquet"))
     found = quality_rules.quality_rules(spark, os.path.join(scratch_dir, "rules"))
-    assert timed == [["text"]]
-    kept = quality_rules.filter_documents(corpus(spark, texts))
-    assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in kept.collect()}
+    rows = found.collect()
+    kept = quality_rules.filter_documents(corpus(spark, [*texts, *odd, *odd[:2]]))
+    assert {r.doc_id for r in rows if r.kept} == {r.doc_id for r in kept.collect()}
+    assert len({r.rejected_by for r in rows}) > 4
+    for r, text in zip(sorted(rows, key=lambda r: r.doc_id), [*texts, *odd, *odd[:2]]):
+        lines = [x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")]
+        assert (r.n_symbols, r.n_dup_lines) == (sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+        assert not (r.base_failed and r.kept)
+
+
+def test_rules_after_the_first_that_rejects_are_skipped(spark, texts):
+    docs = corpus(spark, [t for t in texts if t]).repartition(3)
+    steps = F.length("text")
+    rules = {"dear": quality_rules.Rule(steps > 0, 9 * steps), "cheap": quality_rules.Rule(steps > 0, steps), "idle": quality_rules.Rule(steps < 0, steps)}
+    for parts in (1, 5):
+        assert quality_rules.order_rules(docs.repartition(parts), rules, sample_rows=20) == ["cheap", "dear", "idle"]
+    rules["dear"] = quality_rules.Rule(F.raise_error(F.lit("this rule must not run")).cast("boolean"), steps)
+    found = docs.select(quality_rules.rejected_by(rules, ["cheap", "dear"]).alias("by")).collect()
+    assert {r.by for r in found} == {"cheap"}
 
 
 def test_classifiers_on_held_out_documents(spark):
