@@ -136,11 +136,12 @@ def brute_mean_shift(x, h, seeds=None):
     return ((x[:, None] - np.array(kept)[None]) ** 2).sum(2).argmin(1)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_mean_shift_matches_brute_force(spark, broadcast, monkeypatch):
-    if not broadcast:
-        monkeypatch.setattr(mean_shift, "BROADCAST_LIMIT", 0)
+@pytest.mark.parametrize("sizes", [{}, {"TASK_POINTS": 30}, {"TILE": 1, "TASK_SEEDS": 8, "RANKED_MODES": 2}])
+def test_mean_shift_matches_brute_force(spark, sizes, monkeypatch):
+    for name, size in sizes.items():
+        monkeypatch.setattr(mean_shift, name, size)
     x = blobs(4)[::2]
+    x = np.vstack([x, x[:9]])
     got = mean_shift.mean_shift_sweep_labels(points(spark, x), bandwidths=(1.0, 1.5)).toPandas()
     for run, h in enumerate((1.0, 1.5)):
         labels = got[got.RUN == run].sort_values("CUSTOMER_ID").CLUSTER.to_numpy()
