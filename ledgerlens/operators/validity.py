@@ -4,192 +4,105 @@ Labellings arrive as one long table ``(RUN, <id>, CLUSTER)``; ``-1`` marks
 noise, which is excluded from the cluster count but scored as one more
 cluster. Calinski-Harabasz and Davies-Bouldin need only per-cluster moments
 and centroid distances, so they are grouped aggregates. The silhouette needs
-every pairwise distance; it is computed on blocks:
+every pairwise distance. It has one way for all sizes:
 
-* anchors (the points being scored) are cut into ``A`` blocks and the other
-  points into ``B`` blocks; block pair ``(a, b)`` is one task that holds at
-  most ``anchor_block x point_block`` distances in memory;
-* each distance block is computed once and multiplied by the one-hot label
-  matrix of *all* runs, so a 55-run sweep costs one distance pass;
-* partial per-cluster distance sums are added up by Spark.
+* the points to score are dealt into blocks, and each block is one task;
+* all points stream past the block. Their distances are multiplied by the one-hot
+  label matrix of *all* runs, so a 55-run sweep costs one distance pass;
+* a task holds its block's distance sums by cluster, at most ``SUMS`` numbers, and
+  returns one row for each run.
 
-Above a size limit, ``sampled_silhouette`` scores a seeded sample of anchors
-against all points (Rousseeuw 1987 for the definition).
+The work is quadratic by nature; ``sampled_silhouette`` scores a seeded sample of
+points against all points (Rousseeuw 1987 for the definition).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import half_even
+from ledgerlens.session import materialize
 
 FEATURES = ("RECENCY_RATING", "FREQUENCY_RATING", "MONETARY_RATING")
-
-
-def _dense_labels(labels: DataFrame, id_col: str) -> tuple[DataFrame, list[tuple[int, int]], int]:
-    """Give every run's labels a dense index ``CIDX``; return the (run, k) list and column offsets.
-
-    The label dictionary has one row per (run, cluster): bounded by the
-    number of runs times their cluster counts.
-    """
-    dictionary = labels.select("RUN", "CLUSTER").distinct().collect()
-    per_run: dict[int, list[int]] = {}
-    for r in dictionary:
-        per_run.setdefault(int(r["RUN"]), []).append(int(r["CLUSTER"]))
-    runs = sorted(per_run)
-    mapping = []
-    offsets = []
-    col = 0
-    for run in runs:
-        clusters = sorted(per_run[run])
-        offsets.append((run, col, len(clusters)))
-        for i, c in enumerate(clusters):
-            mapping.append((run, c, col + i))
-        col += len(clusters)
-    spark = labels.sparkSession
-    mdf = spark.createDataFrame(mapping, "RUN int, CLUSTER int, GCOL int")
-    # One row per (run, cluster): small and bounded, safe to broadcast.
-    return labels.join(F.broadcast(mdf), ["RUN", "CLUSTER"], "inner"), offsets, col
-
-
-def _silhouette_partials(points: DataFrame, labels: DataFrame, id_col: str, features: Sequence[str],
-                         anchors: DataFrame | None, anchor_block: int, point_block: int) -> DataFrame:
-    """Per (run, anchor): mean silhouette term s, computed blockwise.
-
-    Returns ``RUN, <id>, S``.
-    """
-    spark = points.sparkSession
-    dense, offsets, width = _dense_labels(labels, id_col)
-    wide = dense.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("RUN", "GCOL"))).alias("_lab"))
-    pts = points.select(id_col, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)]) \
-        .join(wide, id_col, "inner")
-    n_points = pts.count()
-    if n_points == 0:
-        return spark.createDataFrame([], f"RUN int, {id_col} bigint, S double")
-    if anchors is None:
-        anc = pts
-        n_anchor = n_points
-    else:
-        anc = pts.join(anchors.select(id_col), id_col, "left_semi")
-        n_anchor = anc.count()
-    a_blocks = max(1, -(-n_anchor // anchor_block))
-    b_blocks = max(1, -(-n_points // point_block))
-    dims = len(features)
-    xcols = [f"_x{i}" for i in range(dims)]
-    anc_rep = anc.select(
-        F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(a_blocks)).cast("int").alias("_a"),
-        F.explode(F.sequence(F.lit(0), F.lit(b_blocks - 1))).alias("_b"), id_col, *xcols, "_lab")
-    pts_rep = pts.select(
-        F.explode(F.sequence(F.lit(0), F.lit(a_blocks - 1))).alias("_a"),
-        F.pmod(F.xxhash64(id_col, F.lit(29)), F.lit(b_blocks)).cast("int").alias("_b"),
-        *[F.col(c).alias(f"r{c}") for c in xcols], F.col("_lab").alias("r_lab"))
-    run_cols = [(run, start, k) for run, start, k in offsets]
-
-    def onehot(lab_series) -> np.ndarray:
-        m = np.zeros((len(lab_series), width), dtype=np.float64)
-        for row, lab in enumerate(lab_series):
-            if lab is None:
-                continue
-            items = lab.items() if isinstance(lab, dict) else lab
-            for _, g in items:
-                m[row, g] = 1.0
-        return m
-
-    def own_cols(lab_series) -> np.ndarray:
-        out = np.full((len(lab_series), len(run_cols)), -1, dtype=np.int64)
-        for row, lab in enumerate(lab_series):
-            if lab is None:
-                continue
-            d = dict(lab.items() if isinstance(lab, dict) else lab)
-            for j, (run, _, _) in enumerate(run_cols):
-                if run in d:
-                    out[row, j] = d[run]
-        return out
-
-    def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-        return np.sqrt(np.maximum(sq, 0.0))
-
-    single = b_blocks == 1
-
-    def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"RUN": pd.Series([], dtype="int32"), id_col: pd.Series([], dtype="int64"),
-                                 "GCOL": pd.Series([], dtype="int32"), "SUM": pd.Series([], dtype="float64"),
-                                 "CNT": pd.Series([], dtype="float64")})
-        a = left[xcols].to_numpy(dtype=float)
-        b = right[[f"r{c}" for c in xcols]].to_numpy(dtype=float)
-        m = onehot(right["r_lab"])
-        counts = m.sum(0)
-        sums = np.empty((len(a), width))
-        for s in range(0, len(a), 512):
-            sums[s:s + 512] = distances(a[s:s + 512], b) @ m
-        own = own_cols(left["_lab"])
-        ids = left[id_col].to_numpy()
-        if single:
-            runs_out, ids_out, s_out = [], [], []
-            for j, (run, start, k) in enumerate(run_cols):
-                g = own[:, j]
-                have = g >= 0
-                if not have.any():
-                    continue
-                rows = np.nonzero(have)[0]
-                block_sums = sums[rows, start:start + k]
-                block_cnt = np.broadcast_to(counts[start:start + k], block_sums.shape).copy()
-                local = g[rows] - start
-                own_cnt = block_cnt[np.arange(len(rows)), local]
-                own_sum = block_sums[np.arange(len(rows)), local]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    a_val = np.where(own_cnt > 1, own_sum / np.maximum(own_cnt - 1, 1), 0.0)
-                    means = np.where(block_cnt > 0, block_sums / np.where(block_cnt > 0, block_cnt, 1), np.inf)
-                means[np.arange(len(rows)), local] = np.inf
-                b_val = means.min(axis=1)
-                denom = np.maximum(a_val, b_val)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s_val = np.where((own_cnt > 1) & np.isfinite(b_val) & (denom > 0), (b_val - a_val) / denom, 0.0)
-                runs_out.append(np.full(len(rows), run))
-                ids_out.append(ids[rows])
-                s_out.append(s_val)
-            if not runs_out:
-                return pd.DataFrame({"RUN": [], id_col: [], "GCOL": [], "SUM": [], "CNT": []})
-            r = np.concatenate(runs_out)
-            return pd.DataFrame({"RUN": r.astype("int32"), id_col: np.concatenate(ids_out).astype("int64"),
-                                 "GCOL": np.full(len(r), -1, dtype="int32"), "SUM": np.concatenate(s_out),
-                                 "CNT": np.zeros(len(r))})
-        rows, cols = np.nonzero(np.ones_like(sums, dtype=bool))
-        col_run = np.empty(width, dtype=np.int64)
-        for run, start, k in run_cols:
-            col_run[start:start + k] = run
-        # keep only columns of runs that label the anchor
-        anchor_runs = own >= 0
-        run_index = {run: j for j, (run, _, _) in enumerate(run_cols)}
-        col_j = np.array([run_index[r] for r in col_run])
-        keep = anchor_runs[rows, col_j[cols]]
-        rows, cols = rows[keep], cols[keep]
-        return pd.DataFrame({"RUN": col_run[cols].astype("int32"), id_col: ids[rows].astype("int64"),
-                             "GCOL": cols.astype("int32"), "SUM": sums[rows, cols], "CNT": counts[cols]})
-
-    schema = f"RUN int, {id_col} bigint, GCOL int, SUM double, CNT double"
-    parts = anc_rep.groupBy("_a", "_b").cogroup(pts_rep.groupBy("_a", "_b")).applyInPandas(kernel, schema)
-    if single:
-        return parts.select("RUN", id_col, F.col("SUM").alias("S"))
-    summed = parts.groupBy("RUN", id_col, "GCOL").agg(F.sum("SUM").alias("SUM"), F.sum("CNT").alias("CNT"))
-    own = dense.select("RUN", id_col, F.col("GCOL").alias("_own"))
-    j = summed.join(own, ["RUN", id_col], "inner")
-    is_own = F.col("GCOL") == F.col("_own")
-    per = j.groupBy("RUN", id_col).agg(
-        F.max(F.when(is_own, F.col("SUM"))).alias("_own_sum"), F.max(F.when(is_own, F.col("CNT"))).alias("_own_cnt"),
-        F.min(F.when(~is_own & (F.col("CNT") > 0), F.col("SUM") / F.col("CNT"))).alias("_b"))
-    a_val = F.when(F.col("_own_cnt") > 1, F.col("_own_sum") / (F.col("_own_cnt") - 1)).otherwise(F.lit(0.0))
-    denom = F.greatest(a_val, F.col("_b"))
-    s = F.when((F.col("_own_cnt") > 1) & F.col("_b").isNotNull() & (denom > 0), (F.col("_b") - a_val) / denom) \
-        .otherwise(F.lit(0.0))
-    return per.select("RUN", id_col, s.alias("S"))
+BLOCK = 4096
+"""Most points that one task scores."""
+SUMS = 1 << 22
+
+_STREAM_ROWS = 1024
+
+
+def _silhouettes(points: DataFrame, labels: DataFrame, id_col: str, features: Sequence[str],
+                 scored: DataFrame | None, block: int) -> DataFrame:
+    """``RUN, _sum, _n``: silhouettes of the points in ``scored`` (all if None), added up in parts."""
+    # Run and cluster number in one value that sorts by both.
+    code = F.shiftleft(F.col("RUN").cast("long"), 32) + F.col("CLUSTER") + F.lit(1 << 31)
+    places = materialize(
+        points.select(id_col, F.array(*[F.col(f).cast("double") for f in features]).alias("_x"))
+        .join(labels.groupBy(id_col).agg(F.collect_list(code).alias("_codes")), id_col))
+    # One row for each cluster of each run.
+    clusters = places.select(F.explode("_codes").alias("code")).groupBy("code").count().orderBy("code").collect()
+    codes, sizes = (np.array([row[i] for row in clusters], np.int64) for i in (0, 1))
+    chosen = places if scored is None else places.join(scored.select(id_col), id_col, "left_semi")
+    n = chosen.count()
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    block = max(1, min(block, SUMS // max(1, len(codes)), -(-n // (2 * cores))))
+    blocks = max(1, -(-n // block))
+    runs, first = np.unique(codes >> 32, return_index=True)
+    edges = [*first.tolist(), len(codes)]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rows, columns, sums = [], [], [], None
+        for batch in batches:
+            for start in range(0, batch.num_rows, _STREAM_ROWS):
+                some = batch.slice(start, _STREAM_ROWS)
+                x = some.column("_x").flatten().to_numpy().reshape(some.num_rows, -1)
+                lengths = np.diff(some.column("_codes").offsets.to_numpy())
+                row = np.repeat(np.arange(some.num_rows), lengths)
+                column = np.searchsorted(codes, some.column("_codes").flatten().to_numpy())
+                passing = some.column("_passing").to_numpy(zero_copy_only=False)
+                if not passing.all():
+                    here = ~passing[row]
+                    rows.append((np.cumsum(~passing) - 1)[row[here]] + sum(map(len, own)))
+                    columns.append(column[here])
+                    own.append(x[~passing])
+                if passing.any() and own:
+                    if sums is None:
+                        block_x = np.concatenate(own)
+                        sums = np.zeros((len(block_x), len(codes)))
+                    hot = np.zeros((some.num_rows, len(codes)))
+                    hot[row, column] = 1
+                    x, hot = x[passing], hot[passing]
+                    squares = (block_x ** 2).sum(1)[:, None] + (x ** 2).sum(1) - 2 * block_x @ x.T
+                    sums += np.sqrt(np.maximum(squares, 0)) @ hot
+        if sums is None:
+            return
+        row, column = np.concatenate(rows), np.concatenate(columns)
+        out = []
+        for run, low, high in zip(runs.tolist(), edges, edges[1:]):
+            mine = (column >= low) & (column < high)
+            total, at, size = sums[row[mine], low:high], column[mine] - low, sizes[low:high]
+            each = np.arange(len(at))
+            inner = total[each, at] / np.maximum(size[at] - 1, 1)
+            means = total / size
+            means[each, at] = np.inf
+            outer = means.min(1, initial=np.inf)
+            larger = np.maximum(inner, outer)
+            fair = (size[at] > 1) & np.isfinite(outer) & (larger > 0)
+            out.append((run, float(((outer[fair] - inner[fair]) / larger[fair]).sum()), len(at)))
+        yield pa.RecordBatch.from_pylist([dict(zip(kind.names, r)) for r in out], kind)
+
+    kind = pa.schema([("RUN", pa.int32()), ("_sum", pa.float64()), ("_n", pa.int64())])
+    numbered = chosen.select(F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("_block"),
+                             F.lit(False).alias("_passing"), "_x", "_codes")
+    passing = places.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"),
+                            F.lit(True).alias("_passing"), "_x", "_codes")
+    return numbered.unionByName(passing).repartitionById(blocks, "_block").sortWithinPartitions("_passing").mapInArrow(
+        score, "RUN int, _sum double, _n long")
 
 
 def _cluster_moments(points: DataFrame, labels: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
@@ -223,9 +136,8 @@ def davies_bouldin_runs(points: DataFrame, labels: DataFrame, id_col: str,
     mom = _cluster_moments(points, labels, id_col, features).select(
         "RUN", "CLUSTER", *[F.col(f"_m_{f}") for f in features])
     lab = labels.join(points.select(id_col, *features), id_col, "inner")
-    # One row per (run, cluster): bounded by the sweep size.
     dist = F.sqrt(sum((F.col(f) - F.col(f"_m_{f}")) ** 2 for f in features))
-    spread = lab.join(F.broadcast(mom), ["RUN", "CLUSTER"], "inner").groupBy("RUN", "CLUSTER").agg(
+    spread = lab.join(mom, ["RUN", "CLUSTER"], "inner").groupBy("RUN", "CLUSTER").agg(
         F.avg(dist).alias("_s"))
     cents = mom.join(spread, ["RUN", "CLUSTER"], "inner")
     other = cents.select("RUN", F.col("CLUSTER").alias("_c2"), F.col("_s").alias("_s2"),
@@ -240,8 +152,7 @@ def davies_bouldin_runs(points: DataFrame, labels: DataFrame, id_col: str,
 
 
 def cluster_validity_runs(points: DataFrame, labels: DataFrame, id_col: str = "CUSTOMER_ID",
-                          features: Sequence[str] = FEATURES, anchor_block: int = 1024,
-                          point_block: int = 16384) -> DataFrame:
+                          features: Sequence[str] = FEATURES, block: int = BLOCK) -> DataFrame:
     """Validity of every run in ``labels``: one row per ``RUN``.
 
     Columns: ``RUN, N_POINTS, N_CLUSTERS, NOISE_POINTS, SILHOUETTE, CALINSKI_HARABASZ,
@@ -256,8 +167,8 @@ def cluster_validity_runs(points: DataFrame, labels: DataFrame, id_col: str = "C
         F.count_distinct(F.when(F.col("CLUSTER") != -1, F.col("CLUSTER"))).alias("N_CLUSTERS"),
         F.count_distinct("CLUSTER").alias("_classes"),
         F.count_if(F.col("CLUSTER") == -1).alias("NOISE_POINTS"))
-    sil = _silhouette_partials(points, labels, id_col, features, None, anchor_block, point_block) \
-        .groupBy("RUN").agg(F.avg("S").alias("_SIL"))
+    sil = _silhouettes(points, labels, id_col, features, None, block).groupBy("RUN").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("_SIL"))
     out = (counts.join(sil, "RUN", "left").join(calinski_harabasz_runs(points, labels, id_col, features), "RUN", "left")
            .join(davies_bouldin_runs(points, labels, id_col, features), "RUN", "left"))
     ok = (F.col("N_CLUSTERS") >= 2) & (F.col("_classes") >= 2) & (F.col("_classes") <= F.col("N_POINTS") - 1)
@@ -276,7 +187,7 @@ def single_run(labels: DataFrame, id_col: str = "CUSTOMER_ID") -> DataFrame:
 
 def sampled_silhouette(points: DataFrame, labels: DataFrame, id_col: str = "CUSTOMER_ID",
                        features: Sequence[str] = FEATURES, sample_size: int = 10_000, seed: int = 42,
-                       anchor_block: int = 1024, point_block: int = 16384) -> DataFrame:
+                       block: int = BLOCK) -> DataFrame:
     """Silhouette estimated from a seeded sample of points scored against all points.
 
     The sample is the ``sample_size`` points with the smallest seeded hash of
@@ -286,10 +197,10 @@ def sampled_silhouette(points: DataFrame, labels: DataFrame, id_col: str = "CUST
     """
     lab = single_run(labels, id_col).persist()
     sample = lab.select(id_col).orderBy(F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col)).limit(sample_size)
-    s = _silhouette_partials(points, lab, id_col, features, sample, anchor_block, point_block)
+    s = _silhouettes(points, lab, id_col, features, sample, block)
     stats = lab.agg(F.count_distinct(F.when(F.col("CLUSTER") != -1, F.col("CLUSTER"))).alias("N_CLUSTERS"),
                     F.count_distinct("CLUSTER").alias("_classes"), F.count(F.lit(1)).alias("_n"))
-    agg = s.agg(F.count(F.lit(1)).alias("SAMPLE_SIZE"), F.avg("S").alias("_sil"))
+    agg = s.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("SAMPLE_SIZE"), (F.sum("_sum") / F.sum("_n")).alias("_sil"))
     out = agg.withColumn("_one", F.lit(1)).join(stats.withColumn("_one", F.lit(1)), "_one")
     ok = (F.col("_classes") >= 2) & (F.col("_classes") <= F.col("_n") - 1)
     return out.select(F.col("SAMPLE_SIZE").cast("bigint"), F.col("N_CLUSTERS").cast("int"),

@@ -30,7 +30,7 @@ def test_validity_metrics_known_answers(spark):
     pts = line(spark, [0, 1, 4, 6])
     lab = spark.createDataFrame([(0, 1, 0), (0, 2, 0), (0, 3, 1), (0, 4, 1)], "RUN int, CUSTOMER_ID long, CLUSTER int")
     for block in (1024, 1):
-        row = validity.cluster_validity_runs(pts, lab, anchor_block=block, point_block=max(block, 2)).first()
+        row = validity.cluster_validity_runs(pts, lab, block=block).first()
         assert (row["SILHOUETTE"], row["CALINSKI_HARABASZ"], row["DAVIES_BOULDIN"]) == (0.6537, 16.2, 0.3333)
 
 
@@ -50,7 +50,7 @@ def test_silhouette_matches_brute_force_with_noise(spark):
         a = d[i, own].sum() / (own.sum() - 1)
         b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
         s.append((b - a) / max(a, b))
-    row = validity.cluster_validity_runs(pts, lab, anchor_block=32, point_block=64).first()
+    row = validity.cluster_validity_runs(pts, lab, block=32).first()
     assert row["SILHOUETTE"] == pytest.approx(round(float(np.mean(s)), 4), abs=1e-4)
     assert row["NOISE_POINTS"] == int((labels == -1).sum())
     full = validity.sampled_silhouette(pts, lab.drop("RUN"), sample_size=10_000).first()
