@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cleaning, diagnostics, migration, profiling, rfm, scoring, scoring_model, shopping
 from ledgerlens.operators import segments as seg_ops
 from ledgerlens.plans import pipeline
+from ledgerlens.plans.pipeline import PURCHASE_COLUMNS, RFM_SUMMARY_COLUMNS
 from ledgerlens.schema import CANONICAL_COLUMNS
 from ledgerlens.session import ensure_checkpoint_dir, materialize, output_path, table_path
 from ledgerlens.sources import line_feed, sinks
@@ -238,8 +239,6 @@ def rfm_score_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- profiling ---------------------------------------------------------------
 
-PURCHASE_COLUMNS = ["QUANTITY", "UNIT_PRICE", "TOTAL_PRICE"]
-RFM_SUMMARY_COLUMNS = ["RECENCY", "FREQUENCY", "MONETARY", "AVG_ORDER_VALUE"]
 RFM_HISTOGRAM_COLUMNS = ["RECENCY", "FREQUENCY", "MONETARY", "MONETARY_log", "FREQUENCY_log"]
 
 
@@ -494,20 +493,8 @@ def export_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write nine profile and diagnostics tables as CSV, and list what the written files hold."""
     c = cleaned(spark, tables_dir)
     customers = materialize(rfm.rfm_table(c.purchases, c.cancellations).table)
-    tables = {
-        "numeric_summary": profiling.numeric_summary([("purchases", c.purchases, PURCHASE_COLUMNS),
-                                                      ("rfm", customers, RFM_SUMMARY_COLUMNS)]),
-        "categorical_profile": profiling.categorical_profile(c.purchases),
-        "correlation_matrix": profiling.correlation_matrix(customers),
-        "weekday_profile": diagnostics.weekday_profile(c.purchases),
-        "hour_profile": diagnostics.hour_profile(c.purchases),
-        "cancellation_summary": diagnostics.cancellation_summary(c.lines),
-        "top_products": diagnostics.top_products(c.lines),
-        "description_variants": diagnostics.description_variants(c.purchases),
-        "description_consistency": diagnostics.description_consistency(c.lines),
-    }
     written = []
-    for name, table in tables.items():
+    for name, table in pipeline.profile_tables(c, customers).items():
         path = output_path(spark, tables_dir, f"report/{name}")
         sinks.write_csv(table, path)
         stored = sinks.read_csv(spark, path, table.schema)

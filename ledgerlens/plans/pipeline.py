@@ -33,10 +33,10 @@ class PipelineResult:
 
 
 def report_sections(clean: cleaning.CleanResult, rfm_result: rfm.RfmResult, raw: DataFrame,
-                    seg: seg_ops.Segmentation | None) -> dict[str, DataFrame]:
-    """The small tables that make up the run report."""
-    purchases, lines = clean.purchases, clean.lines
-    spark = lines.sparkSession
+                    profiles: dict[str, DataFrame], seg: seg_ops.Segmentation | None) -> dict[str, DataFrame]:
+    """The small tables that make up the run report; ``profiles`` are those of ``profile_tables``."""
+    purchases = clean.purchases
+    spark = purchases.sparkSession
     table = rfm_result.table
     sections = {
         "ingest": raw.agg(F.count(F.lit(1)).alias("rows")),
@@ -45,22 +45,12 @@ def report_sections(clean: cleaning.CleanResult, rfm_result: rfm.RfmResult, raw:
         "rfm": spark.createDataFrame([(rfm_result.snapshot,)], "snapshot timestamp_ntz").withColumn("_one", F.lit(1))
         .join(rfm_result.dropped().withColumn("_one", F.lit(1)), "_one").join(
             table.agg(F.count(F.lit(1)).alias("customers")).withColumn("_one", F.lit(1)), "_one").drop("_one"),
-        "numeric_summary": profiling.numeric_summary([("purchases", purchases, ["QUANTITY", "UNIT_PRICE", "TOTAL_PRICE"]),
-                                                      ("rfm", table, ["RECENCY", "FREQUENCY", "MONETARY",
-                                                                      "AVG_ORDER_VALUE"])]),
-        "categorical_profile": profiling.categorical_profile(purchases),
         "top_values": profiling.top_values(purchases),
         "home_market_share": profiling.home_market_share(purchases),
         "monthly_revenue": profiling.monthly_revenue(purchases),
-        "correlation_matrix": profiling.correlation_matrix(table),
-        "weekday_profile": diagnostics.weekday_profile(purchases),
-        "hour_profile": diagnostics.hour_profile(purchases),
         "trading_peaks": diagnostics.trading_peaks(purchases),
-        "cancellation_summary": diagnostics.cancellation_summary(lines),
         "monthly_refunds": diagnostics.monthly_refunds(clean.cancellations),
-        "top_products": diagnostics.top_products(lines),
-        "description_variants": diagnostics.description_variants(purchases),
-        "description_consistency": diagnostics.description_consistency(lines),
+        **profiles,
     }
     if seg is not None:
         sections["model_results"] = seg.results
@@ -76,12 +66,33 @@ ORDER_KEYS = {"numeric_summary": ["TABLE_NAME", "COLUMN_NAME"], "monthly_revenue
               "categorical_profile": ["attribute"], "description_variants": ["STOCK_CODE"]}
 
 
+PURCHASE_COLUMNS = ["QUANTITY", "UNIT_PRICE", "TOTAL_PRICE"]
+RFM_SUMMARY_COLUMNS = ["RECENCY", "FREQUENCY", "MONETARY", "AVG_ORDER_VALUE"]
+
+
+def profile_tables(clean: cleaning.CleanResult, customers: DataFrame) -> dict[str, DataFrame]:
+    """Nine profile and diagnostics tables of cleaned lines and their RFM table, by name."""
+    return {
+        "numeric_summary": profiling.numeric_summary([("purchases", clean.purchases, PURCHASE_COLUMNS),
+                                                      ("rfm", customers, RFM_SUMMARY_COLUMNS)]),
+        "categorical_profile": profiling.categorical_profile(clean.purchases),
+        "correlation_matrix": profiling.correlation_matrix(customers),
+        "weekday_profile": diagnostics.weekday_profile(clean.purchases),
+        "hour_profile": diagnostics.hour_profile(clean.purchases),
+        "cancellation_summary": diagnostics.cancellation_summary(clean.lines),
+        "top_products": diagnostics.top_products(clean.lines),
+        "description_variants": diagnostics.description_variants(clean.purchases),
+        "description_consistency": diagnostics.description_consistency(clean.lines),
+    }
+
+
 def run_pipeline(spark: SparkSession, tables_dir: str, out_dir: str, segment: bool = True) -> PipelineResult:
     """Ingest, clean, build RFM, profile, export, segment and report.
 
     Writes under ``out_dir``: ``purchases/``, ``cancellations/``, ``rfm/``
     (Parquet), ``rfm_csv/``, ``segments/``, ``segments_csv/``,
-    ``model_results_csv/``, ``segment_profile_csv/`` and ``stats_report/``.
+    ``model_results_csv/``, ``segment_profile_csv/``, ``stats_report/``, and in
+    ``report/`` each of ``profile_tables`` as CSV.
     """
     ingest = ingest_transactions(spark, table_path(tables_dir, "invoice_lines"))
     clean = cleaning.clean_transactions(ingest.lines)
@@ -105,7 +116,11 @@ def run_pipeline(spark: SparkSession, tables_dir: str, out_dir: str, segment: bo
         sinks.write_csv(seg.results, os.path.join(out_dir, "model_results_csv"))
         sinks.write_csv(seg.profile, os.path.join(out_dir, "segment_profile_csv"))
     raw = ingest.lines
-    report = sinks.report_json(report_sections(clean, result, raw, seg), ORDER_KEYS)
+    profiles = {}
+    for name, profile in profile_tables(clean, table).items():
+        profiles[name] = materialize(profile)
+        sinks.write_csv(profiles[name], os.path.join(out_dir, "report", name))
+    report = sinks.report_json(report_sections(clean, result, raw, profiles, seg), ORDER_KEYS)
     sinks.write_report(report, os.path.join(out_dir, "stats_report"))
     return PipelineResult(lines, table, segments, spark.read.text(os.path.join(out_dir, "stats_report"))
                           .withColumnRenamed("value", "REPORT"))

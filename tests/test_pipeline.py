@@ -16,7 +16,11 @@ def test_full_run_writes_tables_and_report(spark, scratch_dir):
     for folder in ("purchases", "cancellations", "rfm", "rfm_csv", "segments", "segments_csv",
                    "model_results_csv", "segment_profile_csv", "stats_report"):
         assert glob.glob(os.path.join(out, folder, "part-*")), folder
+    tables = [os.path.basename(path) for path in glob.glob(os.path.join(out, "report", "*"))]
+    assert len(tables) == 9 and {"numeric_summary", "top_products", "description_variants"} < set(tables)
     report = json.loads(open(glob.glob(os.path.join(out, "stats_report", "part-*"))[0]).read())
+    products = spark.read.option("header", True).csv(os.path.join(out, "report", "top_products")).collect()
+    assert {r["STOCK_CODE"] for r in products} == {r["STOCK_CODE"] for r in report["top_products"]}
     cleaning = report["cleaning"][0]
     assert cleaning["rows_start"] - cleaning["dropped_duplicates"] - cleaning["dropped_nonproduct"] - \
         cleaning["dropped_nonpositive_price"] == cleaning["cancellations_retained"] + cleaning["purchases_retained"]

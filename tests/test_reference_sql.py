@@ -11,17 +11,10 @@ from tests.conftest import data_dir
 JOB_FOR = {name: getattr(jobs, name if name != "ingest_transactions" else "ingest_transactions_job")
            for name in reference_sql.QUERIES}
 
-# Rounded outputs may land one unit apart when a value sits on a rounding tie.
-LOOSE = {"raw_describe", "numeric_summary", "correlation_matrix", "weekday_profile", "hour_profile",
-         "cancellation_summary", "top_products", "categorical_profile", "home_market_share",
-         "description_consistency", "monthly_revenue"}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
 def test_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     expected = duckdb_result(reference_sql.QUERIES[name], folder)
     got = JOB_FOR[name](spark, folder)
-    tol = 0.011 if name in LOOSE else 1e-6
-    assert_same(got, expected, rel=1e-9, abs_tol=tol)
+    assert_same(got, expected, rel=1e-9, abs_tol=1e-6)
