@@ -10,14 +10,18 @@ runs of known words that are long enough. Documents are read once and never
 shuffled.
 
 Test items are a small stated set. They are read in blocks of at most
-``BLOCK_WORDS`` words, which bounds what the driver holds and a task loads. Each
+``BLOCK_WORDS`` words, which bounds what the driver holds and a task loads: the finished
+automaton is a few flat arrays, under 100 bytes for each word. Each
 block gets its own pass over the unchanged documents. What all passes hit is put
 together before anything is cut, so the size of the blocks never changes a result.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +41,12 @@ MOST_COVERED = 0.8
 _TABLE_BITS = 20
 
 
-class Matcher:
-    """Suffix automaton over the words of test items, which reports windows that end at each word."""
+class Builder:
+    """Suffix automaton over the words of test items, while items are added."""
 
-    def __init__(self, width: int) -> None:
-        self.width = width
+    def __init__(self) -> None:
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.marks: dict[int, dict[int, set[str]]] = {}
         self.items: list[tuple[str, list[int]]] = []
         self.ids: dict[int, int] = {}
 
@@ -86,29 +88,56 @@ class Matcher:
             self.link[new] = self._split(state, word, self.next[state][word])
         return new
 
-    def finish(self) -> Matcher:
-        """Mark the states where windows end, and prepare the lookup of words by hash."""
-        for item_id, words in self.items:
-            size, state = min(self.width, len(words)), 0
+    def window_ends(self, width: int) -> np.ndarray:
+        """State, size and item number of each window of ``width`` words (or whole shorter item), sorted."""
+        ends = array("i")
+        for item, (_, words) in enumerate(self.items):
+            size, state = min(width, len(words)), 0
             for n, word in enumerate(words, 1):
                 state = self.next[state][word]
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
                 if n >= size:
-                    self.marks.setdefault(state, {}).setdefault(size, set()).add(item_id)
-        # Shortest window that ends in each state or in one it links to; links are always shorter.
+                    ends.extend((state, size, item))
+        return np.unique(np.array(ends, np.int32).reshape(-1, 3), axis=0)
+
+
+def _flat(values: Iterable[int]) -> array:
+    """Whole numbers as an array of 4 bytes each, which gives single values faster than NumPy does."""
+    return array("i", np.asarray(values, np.int32).tobytes())
+
+
+class Matcher:
+    """The finished automaton in flat arrays, which reports windows that end at each word."""
+
+    def __init__(self, built: Builder, width: int) -> None:
         never = 1 << 30
-        self.least = [never] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.least[state] = min([self.least[self.link[state]], *self.marks.get(state, ())])
-        self.shortest = min((min(self.width, len(w)) for _, w in self.items), default=never)
-        known = np.fromiter(self.ids, np.uint64, len(self.ids))
-        self.known = known[np.argsort(known)]
-        self.number = np.argsort(known).astype(np.int64)
+        self.item_ids = [item_id for item_id, _ in built.items]
+        self.shortest = min((min(width, len(words)) for _, words in built.items), default=never)
+        # Edges of state s: words[first[s]: first[s + 1]], ascending, and their targets.
+        sizes = np.fromiter(map(len, built.next), np.int64, len(built.next))
+        words = np.fromiter(chain.from_iterable(built.next), np.int32, sizes.sum())
+        targets = np.fromiter(chain.from_iterable(edges.values() for edges in built.next), np.int32, sizes.sum())
+        order = np.lexsort((words, np.repeat(np.arange(len(sizes)), sizes)))
+        self.first = _flat(np.append(0, np.cumsum(sizes)))
+        self.words, self.targets = _flat(words[order]), _flat(targets[order])
+        # Windows of one size that end in one state, and the items that hold them.
+        ends = built.window_ends(width)
+        groups = np.flatnonzero(np.append(True, (ends[1:, :2] != ends[:-1, :2]).any(1))[:len(ends)])
+        self.end_state, self.end_size = _flat(ends[groups, 0]), _flat(ends[groups, 1])
+        self.end_first, self.end_items = _flat(np.append(groups, len(ends))), _flat(ends[:, 2])
+        # Shortest window that ends in each state or in one it links to; links are always shorter.
+        own = np.full(len(sizes), never)
+        np.minimum.at(own, ends[:, 0], ends[:, 1])
+        least = own.tolist()
+        for state in np.argsort(built.length, kind="stable")[1:].tolist():
+            least[state] = min(least[state], least[built.link[state]])
+        self.link, self.length, self.least = _flat(built.link), _flat(built.length), _flat(least)
+        known = np.fromiter(built.ids, np.uint64, len(built.ids))
+        order = np.argsort(known)
+        self.known, self.number = known[order], order.astype(np.int32)
         self.maybe = np.zeros(1 << _TABLE_BITS, bool)
         self.maybe[self.known >> np.uint64(64 - _TABLE_BITS)] = True
-        self.items = []
-        return self
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word, -1 for words that no item has."""
@@ -137,38 +166,46 @@ class Matcher:
             text = int(np.searchsorted(words.first, begins[k], side="right")) - 1
             yield text, int(begins[k] - words.first[text]), numbers[begins[k]: ends[k]].tolist()
 
-    def windows(self, run: list[int]) -> Iterator[tuple[int, int, set[str]]]:
-        """Each window in a run of word numbers: end, words and the items that hold it."""
+    def windows(self, run: list[int]) -> Iterator[tuple[int, int, array]]:
+        """Each window in a run of word numbers: end, words and the numbers of the items that hold it."""
         state = length = 0
-        following, links, lengths, least = self.next, self.link, self.length, self.least
+        first, words, targets = self.first, self.words, self.targets
+        links, lengths, least, ends = self.link, self.length, self.least, self.end_state
         for end, word in enumerate(run, 1):
-            while word not in following[state] and state:
+            while True:
+                stop = first[state + 1]
+                edge = bisect_left(words, word, first[state], stop)
+                if edge < stop and words[edge] == word:
+                    state = targets[edge]
+                    length += 1
+                    break
+                if not state:
+                    break
                 state = links[state]
                 length = lengths[state]
-            if word in following[state]:
-                state = following[state][word]
-                length += 1
             if length >= least[state]:
                 at = state
                 while at:
-                    for size, items in self.marks.get(at, {}).items():
-                        if size <= length:
-                            yield end, size, items
+                    group = bisect_left(ends, at)
+                    while group < len(ends) and ends[group] == at:
+                        if self.end_size[group] <= length:
+                            yield end, self.end_size[group], self.end_items[self.end_first[group]: self.end_first[group + 1]]
+                        group += 1
                     at = links[at]
 
 
 def matchers(benchmark: DataFrame, width: int = WIDTH, block_words: int = BLOCK_WORDS) -> Iterator[Matcher]:
     """One automaton for each block of test items (``item_id, text``); at least one."""
-    matcher, done = Matcher(width), 0
+    built, done = Builder(), 0
     for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                                 "text").toLocalIterator():
         hashes = split_words(pa.array([row.text], pa.string()), ALPHANUMERIC).hashes.tolist()
         if done and done + len(hashes) > block_words:
-            yield matcher.finish()
-            matcher, done = Matcher(width), 0
-        matcher.add(row.item_id, hashes)
+            yield Matcher(built, width)
+            built, done = Builder(), 0
+        built.add(row.item_id, hashes)
         done += len(hashes)
-    yield matcher.finish()
+    yield Matcher(built, width)
 
 
 def _overlaps(column: pa.Array, matcher: Matcher) -> tuple[Words, dict[int, tuple[np.ndarray, set[str]]]]:
@@ -180,7 +217,7 @@ def _overlaps(column: pa.Array, matcher: Matcher) -> tuple[Words, dict[int, tupl
             if text not in found:
                 found[text] = np.zeros(counts[text], bool), set()
             found[text][0][start + end - size: start + end] = True
-            found[text][1].update(items)
+            found[text][1].update(matcher.item_ids[item] for item in items)
     return words, found
 
 
