@@ -57,6 +57,28 @@ def test_silhouette_matches_brute_force_with_noise(spark):
     assert full["SILHOUETTE"] == row["SILHOUETTE"]
 
 
+def test_silhouette_sums_up_distant_boxes(spark):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(0, 5, (1500, 3))
+    x[:500, 1], x[:40] = 0.7, x[0]
+    pts = points(spark, x)
+    labellings = [(x[:, 0] > 2.5) * 2 + (x[:, 2] > 2), rng.integers(-1, 2, len(x))]
+    lab = spark.createDataFrame([(run, i + 1, int(c)) for run, labels in enumerate(labellings) for i, c in enumerate(labels)],
+                                "RUN int, CUSTOMER_ID long, CLUSTER int")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    expected = []
+    for labels in labellings:
+        names, own = np.unique(labels, return_inverse=True)
+        sums, sizes, each = d @ np.eye(len(names))[own], np.bincount(own), np.arange(len(x))
+        inner, means = sums[each, own] / (sizes[own] - 1), sums / sizes
+        means[each, own] = np.inf
+        outer = means.min(1)
+        expected.append(((outer - inner) / np.maximum(outer, inner)).mean())
+    # With 6 boxes along each axis most pairs are not measured one by one; parts of 20 points split the fullest boxes.
+    found = validity._silhouettes(pts, lab, "CUSTOMER_ID", validity.FEATURES, None, 20, per_axis=6).groupBy("RUN").sum().orderBy("RUN")
+    assert [row["sum(_sum)"] / row["sum(_n)"] for row in found.collect()] == pytest.approx(expected, abs=1e-6)
+
+
 def test_kmeans_laws(spark):
     x = blobs(2)
     pts = points(spark, x)
