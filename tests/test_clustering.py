@@ -79,6 +79,15 @@ def test_silhouette_sums_up_distant_boxes(spark):
     assert [row["sum(_sum)"] / row["sum(_n)"] for row in found.collect()] == pytest.approx(expected, abs=1e-6)
 
 
+def test_linked_labels_are_few_and_connect_all(spark):
+    # 300 points within reach of each other: 44,850 pairs, but 299 links are enough.
+    pts = spark.range(300).selectExpr("0 as RUN", "id as _pid", "1 + id / 1000 as _x0", "1D as _x1", "1D as _x2")
+    links = neighbors.linked_labels(pts, 1.0, "RUN", "_pid")
+    assert links.count() == 299
+    nodes = pts.selectExpr("RUN", "_pid as _node")
+    assert dbscan.connected_cells(nodes, links, ["RUN"]).select("_lab").distinct().collect() == [(0,)]
+
+
 def test_kmeans_laws(spark):
     x = blobs(2)
     pts = points(spark, x)
