@@ -79,6 +79,22 @@ def test_silhouette_sums_up_distant_boxes(spark):
     assert [row["sum(_sum)"] / row["sum(_n)"] for row in found.collect()] == pytest.approx(expected, abs=1e-6)
 
 
+def test_silhouette_measures_from_cells_of_points(spark):
+    rng = np.random.default_rng(6)
+    x = rng.uniform(0, 5, (6000, 3))
+    x[:, 1] = np.round(x[:, 1])
+    pts = points(spark, x)
+    labels = (x[:, 0] > 2.5) * 2 + (x[:, 2] > 2)
+    lab = spark.createDataFrame([(0, i + 1, int(c)) for i, c in enumerate(labels)], "RUN int, CUSTOMER_ID long, CLUSTER int")
+    exact, cells = (validity._silhouettes(pts, lab, "CUSTOMER_ID", validity.FEATURES, None, 500, per_axis=5, cells=n).groupBy().sum().first()
+                    for n in (0, 8))
+    assert cells["sum(_n)"] == 6000
+    assert cells["sum(_sum)"] / 6000 == pytest.approx(exact["sum(_sum)"] / 6000, abs=2e-5)
+    # However many points a box holds, it has no more rows to measure than cells.
+    many = spark.range(60_000).selectExpr("13L as _box", "array(id % 300 / 300D, id % 7 / 7D, id / 60000D) as _x", "array(1L) as _codes")
+    assert validity._by_cell(many, validity._Boxes([0, 0, 0], [1, 1, 1], 1), 8).count() <= 8 ** 3
+
+
 def test_linked_labels_are_few_and_connect_all(spark):
     # 300 points within reach of each other: 44,850 pairs, but 299 links are enough.
     pts = spark.range(300).selectExpr("0 as RUN", "id as _pid", "1 + id / 1000 as _x0", "1D as _x1", "1D as _x2")
