@@ -227,6 +227,27 @@ def test_ward_distributed_rounds_match_sequential(spark):
         assert len(set(labels)) == k
 
 
+def test_ward_merges_many_pairs_in_each_pass(spark, monkeypatch):
+    x = np.round(np.random.default_rng(8).uniform(0, 5, (3000, 3)), 2)
+    x[:500, 1], x[500:600] = 0.5, x[600:700]
+    passes, one_pass = [], ward._merge_pass
+    monkeypatch.setattr(ward, "_merge_pass", lambda *a: passes.append(a[1]) or one_pass(*a))
+    tiled = ward.ward_cuts(points(spark, x), finish_at=300).toPandas()
+    assert passes[0] > 5 and len(passes) < 10
+    passes.clear()
+    whole = ward.ward_cuts(points(spark, x), finish_at=3000).toPandas()
+    assert passes == [1]
+    for k in range(2, 13):
+        a, b = (side[side.K == k].sort_values("CUSTOMER_ID").CLUSTER.to_numpy() for side in (tiled, whole))
+        assert _same_partition(a, b) and len(set(a)) == k
+
+
+def test_ward_splits_points_of_one_place(spark):
+    x = np.repeat([[1.0, 1, 1], [4, 4, 4]], 4, axis=0)
+    got = ward.ward_cuts(points(spark, x), ks=(2, 5)).toPandas()
+    assert got.groupby("K").CLUSTER.nunique().to_dict() == {2: 2, 5: 5}
+
+
 def test_micro_cluster_cuts_are_nested(spark):
     got = ward.micro_cluster_cuts(points(spark, blobs(6)), ks=(2, 4)).toPandas()
     two = got[got.K == 2].sort_values("CUSTOMER_ID").CLUSTER.to_numpy()
