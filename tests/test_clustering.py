@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,23 @@ def test_dbscan_matches_brute_force(spark, chunk, monkeypatch):
         assert (labels == brute_dbscan(x, e, m)).all()
 
 
+def test_dbscan_measures_few_pairs_of_crowded_cells(monkeypatch):
+    x = np.random.default_rng(8).uniform(0, 1, (4000, 3))
+    tile = pa.table({**{f"_x{i}": x[:, i] for i in range(3)}, **{f"_t{i}": np.zeros(len(x), int) for i in range(3)}})
+    grid = dbscan._Grid(tile, ["_x0", "_x1", "_x2"], 0.35)
+    measure, rows = grid.measured, []
+
+    def measured(points, cells):
+        for part in measure(points, cells):
+            rows.append(len(part[2]))
+            yield part
+
+    monkeypatch.setattr(grid, "measured", measured)
+    level = np.searchsorted([5, 45], dbscan._neighbour_counts(grid, 45), "right")
+    assert (level == 2).all() and (dbscan._cell_groups(grid, level, 2) == 0).all()
+    assert sum(rows) < len(x) ** 2 / 10
+
+
 def test_dbscan_line_fixture(spark):
     got = dbscan.dbscan_sweep_labels(line(spark, [0, 1, 2, 10, 11, 12, 50]), eps_values=(1.0,),
                                      min_samples_values=(3,)).orderBy("CUSTOMER_ID").collect()
