@@ -39,6 +39,18 @@ def test_cleaning_counters_charge_first_rule(spark):
                    "rows_end": 2}
     assert result.lines.count() == 3
     assert sorted(r["INVOICE_ID"] for r in result.purchases.collect()) == ["3", "4"]
+    for some in (rows + rows[3:5], rows[:3], []):
+        raw = lines(spark, some)
+        counted = cleaning.report_of_cleaned(raw, cleaning.clean_transactions(raw).lines)
+        assert counted.collect() == cleaning.cleaning_report(raw).collect()
+
+
+def test_kept_lines_are_counted_from_the_stored_ones(spark):
+    raw = lines(spark, [(str(i), "10001", "x", 1, T0, 1.0, 7, "UK") for i in range(5)])
+    stored = cleaning.clean_transactions(raw).lines.where("INVOICE_ID > 1")
+    # Two lines are missing there; a second comparison of all lines would find them.
+    report = cleaning.report_of_cleaned(raw, stored).first()
+    assert (report["rows_start"], report["purchases_retained"], report["dropped_duplicates"]) == (5, 3, 2)
 
 
 def test_cancellation_flag_uses_prefix_not_sign(spark):
