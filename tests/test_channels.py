@@ -156,3 +156,22 @@ def test_merge_keeps_first_source_and_is_idempotent(spark, scratch_dir):
     target = os.path.join(scratch_dir, "transactions")
     assert pipeline.merge_into(spark, target, merged).count() == 3
     assert pipeline.merge_into(spark, target, merged).count() == 3
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rfm_of_all_channels_merges_and_cleans_in_one_shuffle(spark, monkeypatch):
+    row = ("1", "10001", "x", 2, dt.datetime(2021, 1, 4, 10), Decimal("1.5"), 7, "UK")
+    till, workbook, fed = (spark.createDataFrame([row] * n, LINES_SCHEMA) for n in (2, 1, 1))
+    store, stored = pipeline.materialize, []
+
+    def materialize(df):
+        stored.append(_shuffles(df))
+        return store(df)
+
+    monkeypatch.setattr(pipeline, "materialize", materialize)
+    found = pipeline.rfm_all_channels(pipeline.merge_sources(till, workbook, fed)).first()
+    assert (found["FREQUENCY"], found["MONETARY"]) == (1, 3.0)
+    assert stored == [1]
