@@ -162,6 +162,10 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_feed_lines_do_not_shuffle_before_the_merge(spark):
+    assert _shuffles(pipeline.channel_inputs(spark, data_dir("sf0.001"))[2]) == 0
+
+
 def test_rfm_of_all_channels_merges_and_cleans_in_one_shuffle(spark, monkeypatch):
     row = ("1", "10001", "x", 2, dt.datetime(2021, 1, 4, 10), Decimal("1.5"), 7, "UK")
     till, workbook, fed = (spark.createDataFrame([row] * n, LINES_SCHEMA) for n in (2, 1, 1))
