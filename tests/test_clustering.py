@@ -221,6 +221,27 @@ def test_binned_mean_shift_matches_brute_force(spark):
         assert _same_partition(labels, brute_mean_shift(x, h, np.unique(np.round(x / h) * h, axis=0)))
 
 
+def test_mean_shift_makes_many_moves_in_a_pass_over_many_points(spark):
+    n, coords = 300_000, ["_x0", "_x1", "_x2"]
+    x = [(F.col("id") % 40) / 8, (F.floor(F.col("id") / 40) % 25) / 5, 5 * F.sqrt(F.col("id") / n)]
+    places = spark.range(n).select(*[value.alias(c) for value, c in zip(x, coords)], F.lit(1).alias("_w"))
+    seeds = spark.createDataFrame([(0, 1.0, 1.5, 1.0, 0), (0, 2.0, 3.0, 4.9, 0)], "RUN int, _x0 double, _x1 double, _x2 double, _step int")
+    found = mean_shift._pass(seeds, places, [1.6], coords, 300).collect()
+    assert min(row["_step"] for row in found) > 5
+    every = np.array(places.select(*coords).toPandas())
+    for row in found:
+        near = every[((every - [row[c] for c in coords]) ** 2).sum(1) <= 1.6 ** 2]
+        assert row["_cnt"] == len(near)
+        assert [row["_to"][c] for c in coords] == pytest.approx(near.mean(0))
+
+
+def test_mean_shift_sums_count_points_at_the_very_edge():
+    x = np.array(np.meshgrid(np.arange(9) / 4, np.arange(9) / 4, np.arange(41) / 20)).reshape(3, -1).T
+    for seeds in (x[::7], x[:3], x[100:101]):
+        expected = (((seeds[:, None] - x) ** 2).sum(2) <= 0.25) @ np.column_stack([np.ones(len(x)), x])
+        assert mean_shift._Lines(x, np.ones(len(x)), 0.5).around(seeds) == pytest.approx(expected)
+
+
 def test_ward_merge_costs():
     merges = ward.finish_exact(np.array([1, 2, 3, 4]), np.ones(4), np.array([[0.0], [1.0], [4.0], [6.0]]))
     assert [m[0] for m in merges] == [0.5, 2.0, 20.25]
