@@ -16,6 +16,7 @@ from ledgerlens.sources.sinks import report_json
 from ledgerlens.sources.transactions import ingest_transactions
 from ledgerlens.sources.workbooks import decode_workbooks, quarantine
 from ledgerlens.streaming import feed
+from tests.conftest import data_dir
 
 LINE = ("536", "85123A", "MUG", 6, dt.datetime(2026, 3, 1, 8, 26), 2.55, 17850, "France")
 TYPES = ["string", "string", "string", "bigint", "timestamp_ntz", "double", "bigint", "string"]
@@ -114,3 +115,10 @@ def test_feed_times_have_no_zone(spark, zone):
         assert [tuple(r) for r in found] == [("valid", "2026-03-08 02:30:00"), *[("invalid", None)] * 4]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("job", [jobs.drop_duplicates, jobs.cleaning_report])
+def test_lines_are_dealt_out_before_they_are_compared(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The plan's text begins with the result and ends with the file.
+    assert plan.rindex("Aggregate(keys=[") < plan.rindex("Exchange hashpartitioning(")
